@@ -39,9 +39,12 @@ def ties_at_max(df: DataFrame, group_cols: Sequence[str], measure: str) -> DataF
     no group is ever gathered into one task.
     """
     group_cols = list(group_cols)
+    renamed = [f"_g{i}" for i in range(len(group_cols))]
     best = df.groupBy(*group_cols).agg(F.max(measure).alias("_best"))
-    cond = [df[c].eqNullSafe(best[c]) for c in group_cols] + [df[measure] == best["_best"]]
-    return df.join(best, cond, "inner").select(*[df[c] for c in df.columns])
+    best = best.select(*[F.col(c).alias(r) for c, r in zip(group_cols, renamed)], "_best")
+    cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(group_cols, renamed)]
+    cond.append(F.col(measure) == F.col("_best"))
+    return df.join(best, cond, "inner").select(*df.columns)
 
 
 def flag_extremes(df: DataFrame, measure: str, flag_col: str = "extreme") -> DataFrame:
