@@ -88,7 +88,7 @@ class Check:
 
 
 def _same_value(actual: Column, expected: Column) -> Column:
-    numeric = F.try_cast(actual, "double") == F.try_cast(expected, "double")
+    numeric = actual.try_cast("double") == expected.try_cast("double")
     return F.coalesce(numeric, actual.eqNullSafe(expected))
 
 
