@@ -24,7 +24,8 @@ from dimlake.sources.tables import SourceTables
 
 LAKE_TABLES = ("songs", "artists", "users", "time", "songplays")
 
-# Partition layout of each lake table.
+# Partition layout of each lake table.  Songs by (year, artist) makes one
+# folder per artist and year; at catalog scale consider ("year",) alone.
 LAKE_PARTITIONING: dict[str, tuple[str, ...]] = {
     "songs": ("year", "artist_id"),
     "artists": (),
@@ -104,7 +105,10 @@ def build_lake(
         log = spark.read.parquet(f"{stage}/plays")
     frames = lake_table_frames(catalog, log)
     for name in tables:
-        replace_table(frames[name], f"{output_root}/{name}", layout[name], compression)
+        # Layouts keyed by artist have many small values: spread them over
+        # all tasks instead of letting one task write every folder.
+        spread = "hash" if "artist_id" in layout[name] else "rebalance"
+        replace_table(frames[name], f"{output_root}/{name}", layout[name], compression, spread)
     return lake_counts(spark, output_root, tables)
 
 

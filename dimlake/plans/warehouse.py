@@ -22,6 +22,7 @@ from dimlake.operators.loads import conform
 from dimlake.operators.quality import check_null_keys, enforce
 from dimlake.plans import star
 from dimlake.schemas import (
+    LOG_EVENT,
     SONG_RECORD,
     STAGING_EVENT,
     WAREHOUSE_ARTIST,
@@ -33,7 +34,12 @@ from dimlake.schemas import (
     spec,
 )
 from dimlake.session import scratch_path
-from dimlake.sources.landing import parse_landed_lines, parse_landed_lines_by_path
+from dimlake.sources.landing import (
+    WAREHOUSE_PATHS,
+    classify_landed_lines,
+    classify_landed_lines_by_path,
+    split_landed_lines,
+)
 from dimlake.sources.sinks import declare_table, read_back, replace_table
 from dimlake.sources.tables import SourceTables
 
@@ -179,10 +185,19 @@ def stage_log_lines(
 
     Both tables are emptied first.  Valid lines take columns by key name, or
     with ``by_path`` the warehouse staging columns through one JSON path each.
-    Returns the staging rows read back.
+    Lines are parsed and classified once into the shared checkpoint folder,
+    and both tables are cut from that one copy, so every line lands in
+    exactly one of them.  Returns the staging rows read back.
     """
-    parse = parse_landed_lines_by_path if by_path else parse_landed_lines
-    rows, rejected = parse(lines)
+    if by_path:
+        classified = classify_landed_lines_by_path(lines)
+        columns = [c for c, _, _ in WAREHOUSE_PATHS]
+    else:
+        classified = classify_landed_lines(lines)
+        columns = LOG_EVENT.fieldNames()
+    work = scratch_path(spark, "landing-classified")
+    replace_table(classified, work)
+    rows, rejected = split_landed_lines(spark.read.parquet(work), columns)
     replace_table(rows, staging)
     replace_table(rejected, quarantine)
     return spark.read.parquet(staging).select(*rows.columns)

@@ -42,65 +42,89 @@ def _kind_ok(kind: Column, dtype: DataType) -> Column:
     raise TypeError(f"unsupported column type {dtype}")
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "variant")
-
-
 def _present(field: Column) -> Column:
     """The key exists and does not hold JSON null."""
     return field.isNotNull() & ~F.is_variant_null(field)
 
 
-def parse_landed_lines(
+def classify_landed_lines(
     lines: DataFrame,
     paths: Sequence[tuple[str, str, DataType]] | None = None,
     *,
     text_to_int: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Split landed lines into (staging rows, quarantined lines).
+) -> DataFrame:
+    """Landed lines with their parsed columns and a validity flag ``_ok``.
 
     ``lines`` has src_file, line_no and value.  ``paths`` lists (column, JSON
     key, type) triples; by default every log-event column takes the key of
     its own name and type.  The kind of each key's value is checked against
     the event field's declared type; the value is then converted to the
-    column's type, and a value that does not fit also quarantines the line.
-    Columns in ``text_to_int`` take a JSON string holding digits (blank gives
-    NULL) and convert it to int.
+    column's type, and a value that does not fit also makes the line
+    invalid.  Columns in ``text_to_int`` take a JSON string holding digits
+    (blank gives NULL) and convert it to int.
+
+    Work is staged so that each line is parsed once and each key looked up
+    once; later steps read those results instead of repeating them.
     """
     source_types = {f.name: f.dataType for f in LOG_EVENT.fields}
     if paths is None:
         paths = [(f.name, f.name, f.dataType) for f in LOG_EVENT.fields]
+    keep = ["src_file", "line_no", "value"]
 
     text = F.trim(F.col("value"))
-    parsed = lines.select(
-        "src_file",
-        "line_no",
-        "value",
-        F.when(text.startswith("{"), F.try_parse_json(text)).alias("_v"),
+    parsed = lines.select(*keep, F.when(text.startswith("{"), F.try_parse_json(text)).alias("_v"))
+    fields = parsed.select(
+        *keep,
+        "_v",
+        *[F.try_variant_get("_v", f"$.{key}", "variant").alias(f"_f{i}") for i, (_, key, _) in enumerate(paths)],
     )
-    v = F.col("_v")
-    valid = v.isNotNull()
-    out: list[Column] = []
-    for column, key, dtype in paths:
-        field = _field(v, key)
+
+    checks: list[Column] = []
+    values: list[Column] = []
+    for i, (column, key, dtype) in enumerate(paths):
+        field = F.col(f"_f{i}")
+        present = _present(field)
         kind_ok = _kind_ok(F.schema_of_variant(field), source_types[key])
-        valid = valid & (~_present(field) | kind_ok)
         if column in text_to_int:
-            raw = F.trim(F.try_variant_get(v, f"$.{key}", "string"))
+            raw = F.trim(F.try_variant_get(field, "$", "string"))
             value = F.when(raw == F.lit(""), F.lit(None).cast("int")).otherwise(raw.try_cast("int"))
-            converts = ~_present(field) | (raw == F.lit("")) | value.isNotNull()
+            converts = (raw == F.lit("")) | value.isNotNull()
         else:
-            value = F.try_variant_get(v, f"$.{key}", dtype.simpleString())
-            converts = ~_present(field) | value.isNotNull()
-        valid = valid & converts
-        out.append(value.alias(column))
-
-    tagged = parsed.select("*", F.coalesce(valid, F.lit(False)).alias("_ok"), *out)
-    staging = tagged.where(F.col("_ok")).select(*[c for c, _, _ in paths], "src_file", "line_no")
-    quarantine = tagged.where(~F.col("_ok")).select(*QUARANTINE_COLUMNS)
+            value = F.try_variant_get(field, "$", dtype.simpleString())
+            converts = value.isNotNull()
+        checks.append((~present | (kind_ok & converts)).alias(f"_c{i}"))
+        values.append(value.alias(column))
+    checked = fields.select(*keep, F.col("_v").isNotNull().alias("_parsed"), *checks, *values)
+
+    ok = F.col("_parsed")
+    for i in range(len(paths)):
+        ok = ok & F.coalesce(F.col(f"_c{i}"), F.lit(False))
+    return checked.select(*keep, *[c for c, _, _ in paths], ok.alias("_ok"))
+
+
+def split_landed_lines(classified: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(staging rows, quarantined lines) of classified lines."""
+    staging = classified.where(F.col("_ok")).select(*columns, "src_file", "line_no")
+    quarantine = classified.where(~F.col("_ok")).select(*QUARANTINE_COLUMNS)
     return staging, quarantine
 
 
+def parse_landed_lines(
+    lines: DataFrame,
+    paths: Sequence[tuple[str, str, DataType]] | None = None,
+    *,
+    text_to_int: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Split landed lines into (staging rows, quarantined lines)."""
+    if paths is None:
+        paths = [(f.name, f.name, f.dataType) for f in LOG_EVENT.fields]
+    classified = classify_landed_lines(lines, paths, text_to_int=text_to_int)
+    return split_landed_lines(classified, [c for c, _, _ in paths])
+
+
+# The warehouse user id arrives as text and is stored as int.
+WAREHOUSE_TEXT_INTS = ("userid",)
+
 # Warehouse staging columns and the JSON key each one reads.
 WAREHOUSE_PATHS: list[tuple[str, str, DataType]] = [
     (f.name, key, f.dataType)
@@ -132,5 +156,9 @@ WAREHOUSE_PATHS: list[tuple[str, str, DataType]] = [
 
 def parse_landed_lines_by_path(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """As ``parse_landed_lines``, into the warehouse staging columns, one JSON path each."""
-    return parse_landed_lines(lines, WAREHOUSE_PATHS, text_to_int=("userid",))
+    return parse_landed_lines(lines, WAREHOUSE_PATHS, text_to_int=WAREHOUSE_TEXT_INTS)
+
+
+def classify_landed_lines_by_path(lines: DataFrame) -> DataFrame:
+    return classify_landed_lines(lines, WAREHOUSE_PATHS, text_to_int=WAREHOUSE_TEXT_INTS)
 

@@ -1,9 +1,16 @@
 """Table writers: full replace, append, partition replace, empty declare.
 
-A table is a Parquet folder.  Partitioned writes first ask for a rebalance on
-the partition columns, so Spark's adaptive execution can split a partition
-value that holds a large share of the rows (year 0 of the catalog, one busy
-month) across several files instead of one task writing it all.
+A table is a Parquet folder.  How rows reach the writer tasks depends on the
+partition layout:
+
+* ``rebalance`` (the default) clusters rows by the partition columns and
+  lets adaptive execution split a value holding a large share of the rows
+  (one busy month) over several tasks and files.  Right for layouts with few
+  values and much data per value.
+* ``hash`` spreads rows over a fixed number of tasks by the partition
+  columns.  Right for layouts with many small values, such as songs by
+  (year, artist): adaptive execution would merge such a small table into one
+  task that then creates every folder and file by itself.
 """
 
 from __future__ import annotations
@@ -14,10 +21,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dimlake.session import shuffle_partitions
 
-def _writer(df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None):
+
+def _writer(
+    df: DataFrame,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
+    spread: str = "rebalance",
+):
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        if spread == "hash":
+            df = df.repartition(shuffle_partitions(df.sparkSession), *partition_by)
+        elif spread == "rebalance":
+            df = df.hint("rebalance", *partition_by)
+        else:
+            raise ValueError(f"unknown spread {spread!r}")
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,13 +46,17 @@ def _writer(df: DataFrame, partition_by: Sequence[str] = (), compression: str |
 
 
 def replace_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
+    spread: str = "rebalance",
 ) -> None:
     """Replace the whole table at ``path`` with ``df``.
 
     Never point this at a table ``df`` itself reads from.
     """
-    _writer(df, partition_by, compression).mode("overwrite").parquet(path)
+    _writer(df, partition_by, compression, spread).mode("overwrite").parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
