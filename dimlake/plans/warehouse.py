@@ -266,3 +266,42 @@ SELECT 'playid' AS column_name, count(*) FILTER (WHERE playid IS NULL) AS null_c
 UNION ALL
 SELECT 'userid', count(*) FILTER (WHERE userid IS NULL), count(*) FILTER (WHERE userid IS NULL) = 0 FROM f
 """
+
+
+def _landing_sql(paths, text_to_int=()) -> str:
+    """Reference SQL of landed-line staging for (column, key, type) triples."""
+    kinds = {f.name: f.dataType.simpleString() for f in LOG_EVENT.fields}
+    allowed = {"string": "('VARCHAR')", "bigint": "('BIGINT', 'UBIGINT')", "double": "('BIGINT', 'UBIGINT', 'DOUBLE')"}
+    checks, values = [], []
+    for column, key, dtype in paths:
+        kind = f"json_type(j, '$.{key}')"
+        present = f"coalesce({kind} <> 'NULL', false)"
+        target = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}[
+            dtype.simpleString()
+        ]
+        if column in text_to_int:
+            raw = f"trim(json_extract_string(j, '$.{key}'))"
+            value = f"CASE WHEN {raw} = '' THEN NULL ELSE TRY_CAST({raw} AS INTEGER) END"
+            converts = f"({raw} = '' OR {value} IS NOT NULL)"
+        elif target == "VARCHAR":
+            value = f"json_extract_string(j, '$.{key}')"
+            converts = "true"
+        else:
+            value = f"TRY_CAST(json_extract(j, '$.{key}') AS {target})"
+            converts = f"{value} IS NOT NULL"
+        checks.append(f"(NOT {present} OR ({kind} IN {allowed[kinds[key]]} AND {converts}))")
+        values.append(f"{value} AS {column}")
+    ok = " AND ".join(checks)
+    return f"""
+WITH lines AS (
+  SELECT src_file, line_no, CASE WHEN json_valid(trim(value)) AND json_type(trim(value)) = 'OBJECT'
+                                 THEN CAST(trim(value) AS JSON) END AS j
+  FROM log_landing
+)
+SELECT {", ".join(values)}, src_file, line_no FROM lines WHERE j IS NOT NULL AND {ok}
+"""
+
+
+STAGE_LOG_EVENTS_SQL = _landing_sql([(f.name, f.name, f.dataType) for f in LOG_EVENT.fields])
+
+STAGE_LOG_EVENTS_PATHS_SQL = _landing_sql(WAREHOUSE_PATHS, ("userid",))

@@ -240,6 +240,13 @@ def test_landed_lines_split_exactly(spark, sf, scratch):
     assert bad.count() > 0
 
 
+@pytest.mark.parametrize("by_path", [False, True])
+def test_landed_lines_match_reference(spark, sf, by_path):
+    report = warehouse.stage_log_events_paths_report if by_path else warehouse.stage_log_events_report
+    sql = warehouse.STAGE_LOG_EVENTS_PATHS_SQL if by_path else warehouse.STAGE_LOG_EVENTS_SQL
+    assert_matches_sql(report(spark, sf), sf, sql)
+
+
 # --- checks ----------------------------------------------------------------
 
 
