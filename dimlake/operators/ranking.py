@@ -63,3 +63,10 @@ def flag_extremes(df: DataFrame, measure: str, flag_col: str = "extreme") -> Dat
         )
         .drop("_hi", "_lo")
     )
+
+
+def preview(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` under ``order`` (a top-n, not a sort)."""
+    if order:
+        return df.orderBy(*order).limit(n)
+    return df.limit(n)

@@ -271,3 +271,17 @@ SELECT {", ".join(star.FACT_COLUMNS)},
        CAST(regexp_extract(src, '^log_data/(\\d+)/(\\d+)/', 2) AS INTEGER) AS load_month
 FROM ({star.FACT_SONGPLAYS_SQL.replace("p.itemInSession AS item_in_session", "p.itemInSession AS item_in_session, p.src_file AS src")})
 """
+
+
+# A correct lake has no surplus rows on either side.
+RECONCILE_SONG_ATTRIBUTES_SQL = (
+    "SELECT 'missing' AS side, song_id, title, artist_id, year, duration FROM song_catalog WHERE false"
+)
+RECONCILE_ARTIST_ATTRIBUTES_SQL = (
+    "SELECT 'missing' AS side, artist_id, artist_name, artist_location, artist_latitude, artist_longitude "
+    "FROM song_catalog WHERE false"
+)
+RECONCILE_USER_ATTRIBUTES_SQL = (
+    "SELECT 'missing' AS side, userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level "
+    "FROM listen_log WHERE false"
+)

@@ -223,6 +223,16 @@ def played_songs(fact: DataFrame, songs: DataFrame) -> DataFrame:
     return joined.select("songplay_id", "start_time", "song_id", "title", "artist_id", "year", "duration")
 
 
+def plays_in_catalog(fact: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Songplays whose song_id appears among the catalog's song ids.
+
+    An uncorrelated ``IN`` over the source, written as a left semi join: the
+    catalog side only contributes its distinct ids, and no play is repeated.
+    """
+    ids = catalog.select("song_id").where(F.col("song_id").isNotNull())
+    return fact.join(ids, "song_id", "left_semi").select(*fact.columns)
+
+
 def enrich_plays(
     fact: DataFrame, users_latest: DataFrame, songs_keyed: DataFrame, artists_keyed: DataFrame
 ) -> DataFrame:
@@ -431,6 +441,11 @@ def enrich_plays_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def plays_in_catalog_report(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return plays_in_catalog(_fact(t), t.song_catalog)
+
+
 def lookup_play_by_time_report(spark: SparkSession, root: str) -> DataFrame:
     fact = _fact(SourceTables(spark, root))
     return lookup_play_by_time(fact, busiest_instant(fact))
@@ -582,6 +597,10 @@ LEFT JOIN artists a ON a.artist_id = f.artist_id
 LEFT JOIN time t ON t.start_time = f.start_time
 """
 
+PLAYS_IN_CATALOG_SQL = f"""
+SELECT * FROM ({FACT_SONGPLAYS_SQL}) WHERE song_id IN (SELECT song_id FROM song_catalog)
+"""
+
 LOOKUP_PLAY_BY_TIME_SQL = f"""
 WITH fact AS ({FACT_SONGPLAYS_SQL}),
 pick AS (SELECT start_time FROM fact GROUP BY start_time ORDER BY count(*) DESC, start_time LIMIT 1)

@@ -40,6 +40,7 @@ from dimlake.sources.landing import (
     classify_landed_lines_by_path,
     split_landed_lines,
 )
+from dimlake.sources.files import scan_json, scan_periods
 from dimlake.sources.sinks import declare_table, read_back, replace_table
 from dimlake.sources.tables import SourceTables
 
@@ -166,6 +167,25 @@ def build_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame, war
     return songplays
 
 
+def build_warehouse_from_files(
+    spark: SparkSession,
+    song_paths: str,
+    log_root: str,
+    periods: list[tuple[int, int]],
+    warehouse: str,
+) -> DataFrame:
+    """The warehouse job over raw JSON: the song records and the log files of
+    the given (year, month) landing folders, ``<log_root>/<year>/<month>/``.
+    """
+    catalog = scan_json(spark, song_paths, SONG_RECORD, recursive=True)
+    log = scan_periods(
+        spark, log_root.rstrip("/") + "/{year}/{month}/", periods, lambda p: scan_json(spark, p, LOG_EVENT)
+    )
+    if log is None:
+        log = spark.createDataFrame([], LOG_EVENT)
+    return build_warehouse(spark, log, catalog, warehouse)
+
+
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     schemas = {
         "songplays": WAREHOUSE_SONGPLAY,

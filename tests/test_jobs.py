@@ -217,6 +217,20 @@ def test_warehouse_matches_fact(spark, sf):
     assert_matches_sql(warehouse.build_warehouse_report(spark, sf), sf, warehouse.BUILD_WAREHOUSE_SQL)
 
 
+def test_warehouse_from_files_reads_only_the_periods(spark, tiny, scratch):
+    t = SourceTables(spark, tiny)
+    t.song_catalog.write.json(f"{scratch}/song_data/x")
+    for month in (1, 10):
+        rows = t.listen_log.where(F.col("src_file").startswith(f"log_data/2018/{month}/")).drop("src_file")
+        rows.write.json(f"{scratch}/log_data/2018/{month}")
+    songplays = warehouse.build_warehouse_from_files(
+        spark, f"{scratch}/song_data", f"{scratch}/log_data", [(2018, 1)], f"{scratch}/wh"
+    )
+    january = t.listen_log.where(F.col("src_file").startswith("log_data/2018/1/"))
+    expected = star.fact_songplays(january, t.song_catalog)
+    assert songplays.count() == expected.count() > 0
+
+
 def test_create_tables_keeps_existing_bike_tables(spark, scratch):
     warehouse.create_tables(spark, scratch)
     row = (1, datetime(2018, 1, 1), datetime(2018, 1, 1), 1, Decimal("1.00"), 1, "A", 2, "B", None, None, None)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from dimlake.operators.ranking import flag_extremes
+from dimlake.operators.ranking import flag_extremes, preview
 from dimlake.plans import listening as L
 from tests.conftest import assert_matches_sql, rows_of
 
@@ -26,6 +27,7 @@ REPORTS = [
     ("enrich_plays", L.enrich_plays_report, L.ENRICH_PLAYS_SQL),
     ("lookup_play_by_time", L.lookup_play_by_time_report, L.LOOKUP_PLAY_BY_TIME_SQL),
     ("user_lookup_by_name", L.user_lookup_by_name_report, L.USER_LOOKUP_BY_NAME_SQL),
+    ("plays_in_catalog", L.plays_in_catalog_report, L.PLAYS_IN_CATALOG_SQL),
 ]
 
 
@@ -58,3 +60,9 @@ def test_user_favorites_ranks_have_no_gaps(spark, sf):
     fav = L.user_favorites_report(spark, sf)
     bad = fav.groupBy("user_id").agg({"rank": "max", "*": "count"}).where("`max(rank)` <> `count(1)`")
     assert bad.count() == 0
+
+
+def test_preview_is_a_top_n(spark):
+    df = spark.createDataFrame([(i,) for i in range(100)], "x int")
+    assert preview(df, 5).count() == 5
+    assert [r[0] for r in rows_of(preview(df, 3, [F.col("x").desc()]))] == [99, 98, 97]
