@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from dimlake.operators.quality import reconcile_bags
 from dimlake.plans import star
 from dimlake.schemas import LOG_EVENT, SONG_RECORD, SONGPLAY, TIME
-from dimlake.session import scratch_path
+from dimlake.session import ScratchFolder, scratch_path
 from dimlake.sources.files import month_range, scan_json
 from dimlake.sources.sinks import read_back, replace_partitions, replace_table
 from dimlake.sources.tables import SourceTables
@@ -97,18 +97,22 @@ def build_lake(
     """
     layout = dict(LAKE_PARTITIONING)
     layout.update(partitioning or {})
+
+    def write_tables(catalog: DataFrame, log: DataFrame) -> None:
+        frames = lake_table_frames(catalog, log)
+        for name in tables:
+            # Layouts keyed by artist have many small values: spread them
+            # over all tasks instead of letting one task write every folder.
+            spread = "hash" if "artist_id" in layout[name] else "rebalance"
+            replace_table(frames[name], f"{output_root}/{name}", layout[name], compression, spread)
+
     if stage_inputs:
-        stage = scratch_path(spark, "lake-stage")
-        replace_table(catalog.select(*SONG_RECORD.fieldNames()), f"{stage}/catalog")
-        replace_table(star.play_events(log).select(*_LOG_COLUMNS_USED), f"{stage}/plays")
-        catalog = spark.read.parquet(f"{stage}/catalog")
-        log = spark.read.parquet(f"{stage}/plays")
-    frames = lake_table_frames(catalog, log)
-    for name in tables:
-        # Layouts keyed by artist have many small values: spread them over
-        # all tasks instead of letting one task write every folder.
-        spread = "hash" if "artist_id" in layout[name] else "rebalance"
-        replace_table(frames[name], f"{output_root}/{name}", layout[name], compression, spread)
+        with ScratchFolder(spark, "lake-stage") as stage:
+            replace_table(catalog.select(*SONG_RECORD.fieldNames()), f"{stage}/catalog")
+            replace_table(star.play_events(log).select(*_LOG_COLUMNS_USED), f"{stage}/plays")
+            write_tables(spark.read.parquet(f"{stage}/catalog"), spark.read.parquet(f"{stage}/plays"))
+    else:
+        write_tables(catalog, log)
     return lake_counts(spark, output_root, tables)
 
 

@@ -33,7 +33,7 @@ from dimlake.schemas import (
     TIME,
     spec,
 )
-from dimlake.session import scratch_path
+from dimlake.session import ScratchFolder, scratch_path
 from dimlake.sources.landing import (
     WAREHOUSE_PATHS,
     classify_landed_lines,
@@ -215,11 +215,11 @@ def stage_log_lines(
     else:
         classified = classify_landed_lines(lines)
         columns = LOG_EVENT.fieldNames()
-    work = scratch_path(spark, "landing-classified")
-    replace_table(classified, work)
-    rows, rejected = split_landed_lines(spark.read.parquet(work), columns)
-    replace_table(rows, staging)
-    replace_table(rejected, quarantine)
+    with ScratchFolder(spark, "landing-classified") as work:
+        replace_table(classified, work)
+        rows, rejected = split_landed_lines(spark.read.parquet(work), columns)
+        replace_table(rows, staging)
+        replace_table(rejected, quarantine)
     return spark.read.parquet(staging).select(*rows.columns)
 
 

@@ -27,6 +27,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/dimlake-{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """An intermediate folder a job creates and removes within one run.
+
+    Use as a context manager: the folder is a fresh path under the
+    checkpoint folder, and on exit it is deleted through the cluster's file
+    system.  Only paths this object generated are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.path = scratch_path(spark, label)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hadoop_path):
+            fs.delete(hadoop_path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
     try:
