@@ -66,34 +66,46 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     return measured_bytes(df) <= limit
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Keys holding more than 1/(2P) of ``df``'s rows, P the shuffle partitions.
+
+    There are fewer than 2P such keys by construction, so the result is safe
+    to broadcast.  Counting is a partially aggregated pass over the keys only.
+    """
+    keys = list(keys)
+    parts = parts or shuffle_partitions(df.sparkSession)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("_rows") * F.lit(2 * parts) > F.col("_total"))
+        .select(*keys)
+    )
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     salts: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle join on ``keys`` that splits hot keys of ``left``.
 
-    A key is hot when it holds more than 1/(2P) of ``left``'s rows, P being
-    the shuffle partition count; there are fewer than 2P such keys by
-    construction, so the hot-key list is safe to broadcast.  ``how`` is one of
-    inner, left, left_semi, left_anti: the right side is copied per bucket, so
-    right and full joins are not supported.
+    Hot keys are counted from ``left`` (see ``hot_keys``) unless given as
+    ``hot``, a small DataFrame of key columns, which a stream must do since
+    it cannot count its own future rows.  ``how`` is one of inner, left,
+    left_semi, left_anti: the right side is copied per bucket, so right and
+    full joins are not supported.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support how={how!r}")
     keys = list(keys)
-    parts = shuffle_partitions(left.sparkSession)
-    n = int(salts or parts)
-
-    counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total"))
-    hot = (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("_rows") * F.lit(2 * parts) > F.col("_total"))
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
+    n = int(salts or shuffle_partitions(left.sparkSession))
+    if hot is None:
+        hot = hot_keys(left, keys)
+    hot = hot.select(*keys).distinct().withColumn("_hot", F.lit(True))
 
     any_null = F.lit(False)
     for k in keys:
@@ -129,15 +141,16 @@ def sized_join(
     *,
     broadcast_right: bool | None = None,
     salts: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` (large) with ``right`` on same-named ``keys``.
 
     Broadcasts ``right`` when it is measured (or declared) small enough;
-    otherwise a salted shuffle join spreads hot keys.  Key columns appear
-    once, taken from ``left``.
+    otherwise a salted shuffle join spreads hot keys (counted from ``left``,
+    or given as ``hot``).  Key columns appear once, taken from ``left``.
     """
     if broadcast_right is None:
         broadcast_right = fits_broadcast(right)
     if broadcast_right:
         return left.join(F.broadcast(right), list(keys), how)
-    return salted_join(left, right, keys, how, salts=salts)
+    return salted_join(left, right, keys, how, salts=salts, hot=hot)

@@ -80,6 +80,9 @@ def dim_time(log: DataFrame) -> DataFrame:
     return instants.select("start_time", *[col.alias(name) for name, col in parts.items()])
 
 
+MATCH_KEYS = ["song", "artist", "length"]
+
+
 def catalog_keys(catalog: DataFrame) -> DataFrame:
     """The catalog as a match table: join columns named as the play's.
 
@@ -100,20 +103,23 @@ def match_catalog(
     catalog: DataFrame,
     *,
     broadcast_catalog: bool | None = None,
+    hot_songs: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join plays to every catalog record with the same song, artist and length.
 
     The comparison is exact (case, spaces, every digit); NULL never matches.
     Repeated catalog records repeat the play.  The catalog side is broadcast
     when its measured size allows, otherwise the shuffle join salts the
-    handful of hot songs that dominate plays.
+    handful of hot songs that dominate plays: counted from the plays, or
+    given as ``hot_songs`` (song, artist, length) rows.
     """
     return sized_join(
         plays,
         catalog_keys(catalog),
-        ["song", "artist", "length"],
+        MATCH_KEYS,
         "left",
         broadcast_right=broadcast_catalog,
+        hot=hot_songs,
     )
 
 
@@ -143,6 +149,7 @@ def fact_songplays(
     *,
     extra: Sequence[str] = (),
     broadcast_catalog: bool | None = None,
+    hot_songs: DataFrame | None = None,
 ) -> DataFrame:
     """Every play with the song and artist ids of its matching catalog records.
 
@@ -163,7 +170,8 @@ def fact_songplays(
         *[c for c in extra if c not in ("level", "location")],
     ]
     plays = play_events(log).select(*needed)
-    return songplay_rows(match_catalog(plays, catalog, broadcast_catalog=broadcast_catalog), extra)
+    matched = match_catalog(plays, catalog, broadcast_catalog=broadcast_catalog, hot_songs=hot_songs)
+    return songplay_rows(matched, extra)
 
 
 def matched_plays(fact: DataFrame) -> DataFrame:

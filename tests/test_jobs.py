@@ -327,3 +327,40 @@ def test_stream_refresh_restarts_without_duplicates(spark, tiny, scratch):
     out = refresh_plays(spark, glob, t.song_catalog, target, ckpt)
     expected = star.fact_songplays(t.listen_log.drop("src_file"), t.song_catalog)
     _same_rows(out, expected.select(*out.columns))
+
+
+def test_stream_refresh_salts_when_catalog_is_not_broadcast(spark, tiny, scratch):
+    t = SourceTables(spark, tiny)
+    files = sorted(r[0] for r in t.listen_log.select("src_file").distinct().collect())
+    landing = f"{scratch}/landing"
+
+    def land(names):
+        for name in names:
+            t.listen_log.where(F.col("src_file") == name).drop("src_file").coalesce(1).write.json(
+                f"{landing}/{name}.d"
+            )
+
+    glob = f"{landing}/log_data/*/*/*.json.d/*.json"
+    target, ckpt = f"{scratch}/songplays", f"{scratch}/ckpt"
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        land(files[: len(files) // 2])
+        refresh_plays(spark, glob, t.song_catalog, target, ckpt)
+        land(files[len(files) // 2 :])
+        out = refresh_plays(spark, glob, t.song_catalog, target, ckpt)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    expected = star.fact_songplays(t.listen_log.drop("src_file"), t.song_catalog)
+    _same_rows(out, expected.select(*out.columns))
+
+
+def test_salted_join_with_given_hot_keys(spark):
+    from dimlake.operators.joins import salted_join
+
+    left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), (None, 2)], "k string, v int")
+    right = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k string, w string")
+    hot = spark.createDataFrame([("a",)], "k string")
+    got = salted_join(left, right, ["k"], "left", salts=4, hot=hot)
+    plain = left.join(right, "k", "left")
+    _same_rows(got, plain.select(*got.columns))
