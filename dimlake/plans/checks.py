@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,9 +75,17 @@ DEFAULT_CHECKS: tuple[Check, ...] = (
 # ---------------------------------------------------------------------------
 
 
+def _table_or_none(t: SourceTables, name: str) -> DataFrame | None:
+    try:
+        return t.table(name)
+    except AnalysisException:
+        return None
+
+
 def check_has_rows_report(spark: SparkSession, root: str, names: Sequence[str] = ALL_TABLES) -> DataFrame:
+    """Row counts of the named source tables; a missing table fails."""
     t = SourceTables(spark, root)
-    return check_has_rows(spark, {name: t.table(name) for name in names})
+    return check_has_rows(spark, {name: _table_or_none(t, name) for name in names})
 
 
 def check_expected_report(

@@ -289,6 +289,11 @@ def test_has_rows_flags_empty_and_missing(spark):
     assert {r["table_name"]: r["passed"] for r in report.collect()} == {"trips": False, "stations": False}
 
 
+def test_has_rows_report_flags_a_missing_table(spark, sf):
+    report = checks.check_has_rows_report(spark, sf, ["bike_trips", "no_such_table"])
+    assert {r["table_name"]: r["passed"] for r in report.collect()} == {"bike_trips": True, "no_such_table": False}
+
+
 def test_query_views_binds_parameters(spark, sf):
     t = SourceTables(spark, sf)
     df = checks.query_views(
