@@ -258,7 +258,10 @@ def enrich_plays(
     users = users_latest.select(F.col("user_id").alias("_uid"), "first_name", "last_name")
     songs = songs_keyed.select("song_id", "title", "duration")
     artists = artists_keyed.select("artist_id", F.col("name").alias("artist_name"))
-    joined = sized_join(plays, users, ["_uid"], "left")
+    # The listener dimension is derived from the whole log, so measuring it
+    # up front would cost a second pass; adaptive execution broadcasts it from
+    # its actual shuffle size and splits the busiest listener's partition.
+    joined = plays.join(users, "_uid", "left")
     joined = sized_join(joined, songs, ["song_id"], "left")
     joined = sized_join(joined, artists, ["artist_id"], "left")
     return joined.select(
