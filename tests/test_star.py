@@ -119,3 +119,16 @@ def test_users_latest_prefers_latest_play(spark):
     got = {r.user_id: r.level for r in star.dim_users_latest(log).collect()}
     assert got == {5: "paid", 6: "free"}
     assert sorted(r.level for r in star.dim_users(log).where("user_id = '5'").collect()) == ["free", "paid"]
+
+
+def test_time_parts_ignore_session_time_zone(spark):
+    log = _log(spark, [_log_row(ts=1542241826796)])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = star.dim_time(log).first()
+        fact = star.fact_songplays(log, spark.createDataFrame([], SONG_RECORD)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (row.hour, row.day, row.weekday, row.day_of_month) == (0, 5, "Thu", 15)
+    assert (fact.year, fact.month) == (2018, 11)
