@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from datetime import datetime
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from dimlake.schemas import LOG_EVENT, SONG_RECORD, TRIP
 from dimlake.sources.files import file_manifest
 from dimlake.sources.sinks import declare_table, read_back
 from dimlake.sources.tables import SourceTables
-from dimlake.streaming.refresh import refresh_plays
+from dimlake.streaming.refresh import read_songplays, refresh_plays, start_refresh
 from tests.conftest import assert_matches_sql, rows_of
 
 
@@ -369,3 +370,28 @@ def test_salted_join_with_given_hot_keys(spark):
     got = salted_join(left, right, ["k"], "left", salts=4, hot=hot)
     plain = left.join(right, "k", "left")
     _same_rows(got, plain.select(*got.columns))
+
+
+def test_stream_stopped_mid_run_resumes_exactly(spark, tiny, scratch):
+    t = SourceTables(spark, tiny)
+    landing = f"{scratch}/landing"
+    for name in sorted(r[0] for r in t.listen_log.select("src_file").distinct().collect()):
+        t.listen_log.where(F.col("src_file") == name).drop("src_file").coalesce(1).write.json(f"{landing}/{name}.d")
+    glob = f"{landing}/log_data/*/*/*.json.d/*.json"
+    target, ckpt = f"{scratch}/songplays", f"{scratch}/ckpt"
+
+    query = start_refresh(
+        spark, glob, t.song_catalog, target, ckpt,
+        max_files_per_trigger=1, available_now=False, processing_time="1 second",
+    )
+    deadline = time.time() + 120
+    while query.lastProgress is None or query.lastProgress["batchId"] < 1:
+        assert time.time() < deadline
+        time.sleep(0.5)
+    query.stop()
+    partial = read_songplays(spark, target).count()
+
+    out = refresh_plays(spark, glob, t.song_catalog, target, ckpt)
+    expected = star.fact_songplays(t.listen_log.drop("src_file"), t.song_catalog)
+    assert 0 < partial < expected.count()
+    _same_rows(out, expected.select(*out.columns))
