@@ -395,3 +395,23 @@ def test_stream_stopped_mid_run_resumes_exactly(spark, tiny, scratch):
     expected = star.fact_songplays(t.listen_log.drop("src_file"), t.song_catalog)
     assert 0 < partial < expected.count()
     _same_rows(out, expected.select(*out.columns))
+
+
+def test_month_backfill_across_a_year_boundary(spark, scratch):
+    _write(f"{scratch}/trips/2018/12/trips.csv", [_trip_line(12, month=12)])
+    _write(f"{scratch}/trips/2019/1/trips.csv", [_trip_line(13, month=1)])
+    _write(f"{scratch}/trips/2018/1/trips.csv", [_trip_line(1, month=1)])
+    target = f"{scratch}/by_month"
+    trip_loads.backfill_trip_months(spark, scratch, target, (2018, 12), (2019, 1))
+    got = rows_of(trip_loads.read_month_table(spark, target).select("trip_id", "load_year", "load_month"))
+    assert sorted(got) == [(12, 2018, 12), (13, 2019, 1)]
+
+
+def test_csv_with_several_header_lines(spark, scratch):
+    from dimlake.sources.files import scan_csv
+
+    path = f"{scratch}/x/trips.csv"
+    _write(path, ["# exported 2018-01-31", _HEADER, _trip_line(1), _trip_line(2)], header="report,v1")
+    got = scan_csv(spark, path, TRIP, header_lines=3)
+    assert sorted(r[0] for r in rows_of(got.select("trip_id"))) == [1, 2]
+    assert got.schema == TRIP
