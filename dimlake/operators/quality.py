@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -96,7 +97,8 @@ def check_expected(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     """Evaluate every check; one row per check with actual, expected and passed.
 
     Values compare by value (numbers numerically, NULL equal to NULL); a
-    query that returns no row fails.  All queries run as one Spark job.
+    query that returns no row, or cannot run at all, fails.  All queries run
+    as one Spark job.
     """
     if not checks:
         raise ValueError("check_expected needs at least one check; an empty list never passes")
@@ -112,7 +114,13 @@ def check_expected(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     )
     actuals = []
     for i, c in enumerate(checks):
-        result = spark.sql(c.sql)
+        try:
+            result = spark.sql(c.sql)
+        except (AnalysisException, ParseException) as exc:
+            # A query that cannot run yields no row, so the check fails and
+            # the others are still reported.
+            log.warning("check %s cannot run: %s", c.name, str(exc).splitlines()[0])
+            continue
         first = result.columns[0]
         actuals.append(
             result.limit(1).select(
@@ -121,6 +129,10 @@ def check_expected(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
                 F.lit(True).alias("_has_row"),
             )
         )
+    if not actuals:
+        actuals = [
+            spark.createDataFrame([], "_i bigint, actual string, _has_row boolean")
+        ]
     joined = wanted.join(_union_all(actuals), "_i", "left")
     passed = F.coalesce(F.col("_has_row"), F.lit(False)) & _same_value(F.col("actual"), F.col("expected"))
     return joined.select(

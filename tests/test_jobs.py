@@ -274,10 +274,11 @@ def test_check_expected_reports_all_then_fails(spark, tiny):
             Check("wrong", "SELECT count(*) FROM bike_stations", -1),
             Check("no_row", "SELECT id FROM bike_stations WHERE false", None),
             Check("null_equal", "SELECT CAST(NULL AS INT)", None),
+            Check("no_table", "SELECT count(*) FROM no_such_table", 0),
         ],
     )
     got = {r["check_name"]: r["passed"] for r in report.collect()}
-    assert got == {"ok": True, "wrong": False, "no_row": False, "null_equal": True}
+    assert got == {"ok": True, "wrong": False, "no_row": False, "null_equal": True, "no_table": False}
     with pytest.raises(DataQualityError, match="wrong, no_row"):
         enforce(report, "check_name")
     with pytest.raises(ValueError):
