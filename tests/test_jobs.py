@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimlake.operators.quality import Check, DataQualityError, check_expected, check_has_rows, enforce
 from dimlake.plans import checks, lake, star, trip_loads, warehouse
-from dimlake.schemas import LOG_EVENT, SONG_RECORD, TRIP
+from dimlake.schemas import LOG_EVENT, SONG_RECORD, TRIP, WAREHOUSE_TABLES
 from dimlake.sources.files import file_manifest
 from dimlake.sources.sinks import declare_table, read_back
 from dimlake.sources.tables import SourceTables
@@ -240,6 +240,13 @@ def test_create_tables_keeps_existing_bike_tables(spark, scratch):
     created = dict(rows_of(report.select("table_name", "created").distinct()))
     assert created["trips"] is False and created["songplays"] is True
     assert spark.read.parquet(f"{scratch}/trips").count() == 1
+    for table in WAREHOUSE_TABLES:
+        stored = spark.read.parquet(f"{scratch}/{table.name}")
+        assert [(f.name, f.dataType) for f in stored.schema.fields] == [
+            (f.name, f.dataType) for f in table.schema.fields
+        ]
+    keys = {r["table_name"] for r in report.where("is_key").collect()}
+    assert {"songplays", "users", "songs", "time", "trips", "stations"} <= keys
 
 
 def test_landed_lines_split_exactly(spark, sf, scratch):
