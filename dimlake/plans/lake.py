@@ -19,7 +19,7 @@ from dimlake.plans import star
 from dimlake.schemas import LOG_EVENT, SONG_RECORD, SONGPLAY, TIME
 from dimlake.session import ScratchFolder, scratch_path
 from dimlake.sources.files import month_range, scan_json
-from dimlake.sources.sinks import read_back, replace_partitions, replace_table
+from dimlake.sources.sinks import read_back, replace_partitions, replace_table, table_counts
 from dimlake.sources.tables import SourceTables
 
 LAKE_TABLES = ("songs", "artists", "users", "time", "songplays")
@@ -118,16 +118,7 @@ def build_lake(
 
 def lake_counts(spark: SparkSession, output_root: str, tables: Iterable[str] = LAKE_TABLES) -> DataFrame:
     """(table_name, row_count) of the written lake tables, read from storage."""
-    frames = [
-        spark.read.parquet(f"{output_root}/{name}")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name in tables
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return table_counts(spark, output_root, tables)
 
 
 def read_lake_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:

@@ -28,6 +28,7 @@ from dimlake.sources.sinks import (
     read_back,
     replace_partitions,
     replace_table,
+    table_counts,
 )
 from dimlake.sources.tables import SourceTables
 
@@ -134,16 +135,7 @@ def refresh_rider_tables(
         row = df.first()
         if row is not None:
             log.info("%s rider birth year: %s", label, row["birthyear"])
-    counts = [
-        spark.read.parquet(f"{warehouse}/{name}")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name in tables
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return table_counts(spark, warehouse, tables)
 
 
 def read_month_table(spark: SparkSession, target: str) -> DataFrame:

@@ -15,10 +15,12 @@ partition layout:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimlake.session import shuffle_partitions
@@ -107,3 +109,14 @@ def materialize(
     """Replace the table at ``path`` with ``df`` and return it read back."""
     replace_table(df, path)
     return read_back(spark, path, schema if schema is not None else df.schema)
+
+
+def table_counts(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
+    """(table_name, row_count) of tables stored under ``root``, read from storage."""
+    frames = [
+        spark.read.parquet(f"{root}/{name}")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in names
+    ]
+    return reduce(lambda a, b: a.unionByName(b), frames)
