@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimlake.session import shuffle_partitions
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -18,16 +20,32 @@ def top_k_per_group(
     order: Sequence[Column],
     k: int,
     rank_col: str = "rank",
+    buckets: int | None = None,
 ) -> DataFrame:
     """The first ``k`` rows of each group under a total ``order``, ranked 1..k.
 
     ``row_number`` with a filter lets Spark keep only the top ``k`` rows of
     each group in every input partition before the shuffle (a partial
-    window-group limit), so a large group never moves whole.  The order must
-    be total for the result to be deterministic.
+    window-group limit), so a large group never moves whole.  Spark does
+    that only up to ``spark.sql.optimizer.windowGroupLimitThreshold``; for a
+    larger ``k`` each group is first ranked within ``buckets`` hash buckets
+    of its rows, and only the bucket winners are ranked per group.  The
+    order must be total for the result to be deterministic.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    group_cols = list(group_cols)
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k > threshold:
+        n = buckets or shuffle_partitions(df.sparkSession)
+        bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(n))
+        within = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+        df = (
+            df.withColumn("_bucket", bucket)
+            .withColumn("_r", F.row_number().over(within))
+            .where(F.col("_r") <= k)
+            .drop("_bucket", "_r")
+        )
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 

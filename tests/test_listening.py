@@ -66,3 +66,21 @@ def test_preview_is_a_top_n(spark):
     df = spark.createDataFrame([(i,) for i in range(100)], "x int")
     assert preview(df, 5).count() == 5
     assert [r[0] for r in rows_of(preview(df, 3, [F.col("x").desc()]))] == [99, 98, 97]
+
+
+def test_top_k_beyond_the_partial_limit_threshold(spark):
+    from dimlake.operators.ranking import top_k_per_group
+
+    df = spark.createDataFrame(
+        [("hot", i, i % 7) for i in range(400)] + [("cold", i, 1) for i in range(5)], "g string, item int, n int"
+    )
+    order = [F.col("n").desc(), F.col("item").asc()]
+    direct = rows_of(top_k_per_group(df, ["g"], order, 30).select("g", "rank", "item"))
+    previous = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        bucketed = rows_of(top_k_per_group(df, ["g"], order, 30, buckets=4).select("g", "rank", "item"))
+    finally:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", previous)
+    assert sorted(bucketed) == sorted(direct)
+    assert len([r for r in direct if r[0] == "hot"]) == 30 and len([r for r in direct if r[0] == "cold"]) == 5
