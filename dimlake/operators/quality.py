@@ -206,11 +206,19 @@ def reconcile_bags(lake: DataFrame, source: DataFrame) -> DataFrame:
     """Surplus copies on either side of two bags of equal columns.
 
     'missing' rows are source rows with no remaining equal lake row, 'extra'
-    rows the reverse; NULLs compare equal.  Equal bags give no rows.
+    rows the reverse; NULLs compare equal.  Equal bags give no rows.  Both
+    sides are counted per distinct row in one aggregation (a repeated row
+    collapses before the shuffle), and each difference is written out as
+    that many copies.
     """
     cols = source.columns
-    lake = lake.select(*cols)
-    missing = source.exceptAll(lake).select(F.lit("missing").alias("side"), *cols)
-    extra = lake.exceptAll(source).select(F.lit("extra").alias("side"), *cols)
-    return missing.unionByName(extra)
-
+    tagged = source.select(*cols, F.lit(1).alias("_src"), F.lit(0).alias("_lake")).unionByName(
+        lake.select(*cols, F.lit(0).alias("_src"), F.lit(1).alias("_lake"))
+    )
+    counts = tagged.groupBy(*cols).agg(F.sum("_src").alias("_src"), F.sum("_lake").alias("_lake"))
+    surplus = counts.where(F.col("_src") != F.col("_lake")).select(
+        F.when(F.col("_src") > F.col("_lake"), F.lit("missing")).otherwise(F.lit("extra")).alias("side"),
+        *cols,
+        F.explode(F.sequence(F.lit(1), F.abs(F.col("_src") - F.col("_lake")))).alias("_copy"),
+    )
+    return surplus.drop("_copy")

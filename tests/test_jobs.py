@@ -86,6 +86,13 @@ def test_reconcile_detects_planted_defects(spark, tiny, scratch):
     assert lake.reconcile_bags(source, source).count() == 0
 
 
+def test_reconcile_counts_copies_both_ways_with_nulls(spark):
+    source = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "k string, v int")
+    lake_rows = spark.createDataFrame([("a", None), ("c", 2), ("c", 2)], "k string, v int")
+    got = sorted(rows_of(lake.reconcile_bags(lake_rows, source)), key=str)
+    assert got == sorted([("missing", "a", None), ("missing", "b", 1), ("extra", "c", 2), ("extra", "c", 2)], key=str)
+
+
 # --- trip loads ------------------------------------------------------------
 
 _HEADER = ",".join(TRIP.fieldNames())
