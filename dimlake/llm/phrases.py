@@ -47,7 +47,7 @@ def _hashed(words: list[bytes]) -> np.ndarray:
 
 
 def picked_phrases(hashes: np.ndarray, span: int) -> np.ndarray:
-    """Positions of the smallest of every ``span`` consecutive phrase hashes.
+    """For every ``span`` consecutive phrase hashes, the position of the smallest, the first if several are.
 
     Equal passages of ``span`` phrases have the same smallest phrase, so the
     picks of two documents meet in every such passage that they share.
@@ -56,14 +56,14 @@ def picked_phrases(hashes: np.ndarray, span: int) -> np.ndarray:
     windows = np.lib.stride_tricks.sliding_window_view(mixed, span)
     picks = [np.argmin(windows[i : i + 8192], axis=1) + np.arange(i, min(i + 8192, len(windows)))
              for i in range(0, len(windows), 8192)]
-    return np.unique(np.concatenate(picks))
+    return np.concatenate(picks)
 
 
-def covered(starts: np.ndarray, n_words: int, window: int) -> np.ndarray:
-    """Which of ``n_words`` words lie in a window that starts at one of ``starts``."""
+def covered(starts: np.ndarray, lengths: np.ndarray, n_words: int) -> np.ndarray:
+    """Which of ``n_words`` words lie in one of the runs."""
     edges = np.zeros(n_words + 1, np.int64)
     np.add.at(edges, starts, 1)
-    np.add.at(edges, np.minimum(starts + window, n_words), -1)
+    np.add.at(edges, starts + lengths, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -107,7 +107,9 @@ def drop_repeated_passages(
        documents compiles them into an Aho-Corasick automaton and is streamed
        through it once, so that the number of automata grows with the input
        and the work per document doesn't.
-    3. Windows around the occurrences are compared exactly, by 128-bit hash.
+    3. Consecutive windows that pick the same phrase are compared as a whole.
+       Only where a phrase has different surroundings are the windows of each,
+       from the first document that has them, compared one by one.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")
@@ -122,7 +124,7 @@ def drop_repeated_passages(
                 words = split_words(text)
                 if len(words) >= window:
                     hashes = runs(_hashed(words), phrase)
-                    at = picked_phrases(hashes, span)
+                    at = np.unique(picked_phrases(hashes, span))
                     _, first = np.unique(hashes[at], return_index=True)
                     at = at[first]
                     out.append((doc, at.astype(np.int32), hashes[at].view(np.int64)))
@@ -136,51 +138,65 @@ def drop_repeated_passages(
     )
     shared = picks.join(confirmed, "phrase").groupBy("_id").agg(F.collect_list("at").alias("at"))
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first, second = (RunHashes(p) for p in _PRIMES)
-        columns = ["_id", "at", "h1", "h2"]
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        phrase_runs, window_runs = (RunHashes(p) for p in _PRIMES)
         for batch in batches:
             split = [split_words(t) for t in batch["_text"]]
             phrases = {b" ".join(w[i : i + phrase]) for w, at in zip(split, batch["at"]) for i in at}
             joined = [b" ".join(w) for w in split]
-            out, size = [], 0
+            out = []
             for doc, words, text, found in zip(batch["_id"].tolist(), split, joined, located(joined, phrases)):
                 ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-                at = np.searchsorted(ends, np.unique(np.array(found, np.int64)), side="right")
-                n = len(words) - window + 1
-                near = np.flatnonzero(covered(np.maximum(at - span + 1, 0), len(words), span)[:n])
+                occurs = np.zeros(len(words), bool)
+                occurs[np.searchsorted(ends, np.array(found, np.int64), side="right")] = True
                 hashed = _hashed(words)
-                out.append((doc, near.astype(np.int32), *(h(hashed, window)[near].view(np.int64) for h in (first, second))))
-                size += len(near)
-                if size > 1 << 19:
-                    yield _rows(out, columns)
-                    out, size = [], 0
-            if out:
-                yield _rows(out, columns)
-
-    candidates = stored(
-        texts.join(shared, "_id").mapInPandas(windows, "_id long, at int, h1 long, h2 long"), "windows"
+                hashes = phrase_runs(hashed, phrase)
+                picks = picked_phrases(hashes, span)
+                starts = np.flatnonzero(np.diff(picks, prepend=-1))
+                stops = np.append(starts[1:], len(picks))
+                kept = occurs[picks[starts]]
+                windows = window_runs(hashed, window).view(np.int64)
+                for at, stop in zip(starts[kept].tolist(), stops[kept].tolist()):
+                    out.append((doc, at, hashes[picks[at]].view(np.int64), windows[at:stop]))
+            yield pd.DataFrame(out, columns=["_id", "at", "phrase", "windows"])
+
+    # Windows are told apart by 128 bits: their own hash and their phrase's.
+    found = stored(
+        texts.join(shared, "_id")
+        .mapInPandas(surroundings, "_id long, at int, phrase long, windows array<long>")
+        .withColumn("whole", F.xxhash64("windows")),
+        "surroundings",
     )
-    firsts = stored(
-        candidates.groupBy("h1", "h2")
+    firsts = stored(found.groupBy("phrase", "whole").agg(F.min("_id").alias("first")), "first-surroundings")
+    several = stored(firsts.groupBy("phrase").count().where("count > 1").select("phrase"), "varied-phrases")
+    placed = found.join(firsts, ["phrase", "whole"])
+    again = placed.where("_id > first").select("_id", "at", (F.size("windows") + window - 1).alias("length"))
+    single = stored(
+        placed.where("_id = first")
+        .join(several, "phrase", "left_semi")
+        .select("_id", "phrase", "at", F.posexplode("windows").alias("i", "hash"))
+        .select("_id", "phrase", "hash", (F.col("at") + F.col("i")).alias("at")),
+        "windows",
+    )
+    earliest = stored(
+        single.groupBy("phrase", "hash")
         .agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
         .where("first < last")
-        .select("h1", "h2", "first"),
+        .select("phrase", "hash", "first"),
         "repeated-windows",
     )
-    drops = (
-        candidates.join(firsts, ["h1", "h2"]).where("_id > first").groupBy("_id").agg(F.collect_list("at").alias("_drop"))
-    )
+    alone = single.join(earliest, ["phrase", "hash"]).where("_id > first").select("_id", "at", F.lit(window).alias("length"))
+    drops = again.union(alone).groupBy("_id").agg(F.collect_list("at").alias("_at"), F.collect_list("length").alias("_length"))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def keep(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
+    def keep(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, drop in zip(texts, drops):
+        for text, at, length in zip(texts, starts, lengths):
             words = split_words(text)
-            if drop is None:
+            if at is None:
                 rows.append((text, len(words), 0))
                 continue
-            gone = covered(np.asarray(drop, np.int64), len(words), window)
+            gone = covered(np.asarray(at, np.int64), np.asarray(length, np.int64), len(words))
             kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
             rows.append((kept.decode("utf-8", "surrogatepass"), len(words), int(gone.sum())))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
@@ -188,7 +204,7 @@ def drop_repeated_passages(
     joined = docs.join(drops, F.col(id_col).cast("long") == F.col("_id"), "left")
     columns = [F.col("_kept.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     counts = [F.col(f"_kept.{c}") for c in ("n_words", "n_removed")]
-    return joined.withColumn("_kept", keep(F.col(text_col), F.col("_drop"))).select(*columns, *counts)
+    return joined.withColumn("_kept", keep(F.col(text_col), F.col("_at"), F.col("_length"))).select(*columns, *counts)
 
 
 def passage_dedup_report(spark: SparkSession, root: str) -> DataFrame:
