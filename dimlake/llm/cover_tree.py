@@ -201,9 +201,10 @@ def linked_vectors(
     )
     members = units.select("id", "label", "mark").join(classes, ["label", "mark"]).select("id", "n_links", "component_id")
     members = members.groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    members = members.withColumnRenamed("id", "__id")
     own = F.col(id_col).cast("long")
     component = F.coalesce("component_id", own)
-    return vectors.select(id_col).join(members, own == F.col("id"), "left").select(
+    return vectors.select(id_col).join(members, own == F.col("__id"), "left").select(
         F.col(id_col),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),

@@ -128,7 +128,7 @@ def drop_repeated_lines(
         seen = twice.value
         for batch in batches:
             ids, at, digests = [], [], []
-            for doc, text in zip(batch["_id"].tolist(), batch["_text"]):
+            for doc, text in zip(batch["__id"].tolist(), batch["__text"]):
                 numbered = [(n, k) for n, k in enumerate(line_keys(text, min_chars)) if k is not None]
                 if not numbered:
                     continue
@@ -138,26 +138,26 @@ def drop_repeated_lines(
                     ids.append(doc)
                     at.append(numbered[i][0])
                     digests.append(hashlib.blake2b(numbered[i][1], digest_size=16).digest())
-            yield pd.DataFrame({"_id": pd.Series(ids, dtype="int64"), "line": pd.Series(at, dtype="int32"), "digest": digests})
+            yield pd.DataFrame({"__id": pd.Series(ids, dtype="int64"), "line": pd.Series(at, dtype="int32"), "digest": digests})
 
     found = stored(
         docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-        .mapInPandas(suspects, "_id long, line int, digest binary"),
+        .select(F.col(id_col).cast("long").alias("__id"), F.col(text_col).alias("__text"))
+        .mapInPandas(suspects, "__id long, line int, digest binary"),
         "suspect-lines",
     )
     firsts = stored(
         found.groupBy("digest")
-        .agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
+        .agg(F.min("__id").alias("first"), F.max("__id").alias("last"))
         .where("first < last")
         .select("digest", "first"),
         "repeated-lines",
     )
     drops = (
         found.join(firsts, "digest")
-        .where("_id > first")
-        .groupBy("_id")
-        .agg(F.collect_set("line").alias("_drop"))
+        .where("__id > first")
+        .groupBy("__id")
+        .agg(F.collect_set("line").alias("__drop"))
     )
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
@@ -170,10 +170,10 @@ def drop_repeated_lines(
             rows.append((kept, len(lines), len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(drops, F.col(id_col).cast("long") == F.col("_id"), "left")
-    columns = [F.col("_kept.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    counts = [F.col(f"_kept.{c}") for c in ("n_lines", "n_dropped")]
-    return joined.withColumn("_kept", keep(F.col(text_col), F.col("_drop"))).select(*columns, *counts)
+    joined = docs.join(drops, F.col(id_col).cast("long") == F.col("__id"), "left")
+    columns = [F.col("__kept.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    counts = [F.col(f"__kept.{c}") for c in ("n_lines", "n_dropped")]
+    return joined.withColumn("__kept", keep(F.col(text_col), F.col("__drop"))).select(*columns, *counts)
 
 
 def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -12,10 +13,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from dimlake.llm.common import documents, stored
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 _BIN = "filled int, members array<struct<id:long,offset:int>>"
 
 
@@ -23,27 +26,64 @@ class WordTokenizer:
     """Token ids of texts, each distinct word encoded once.
 
     For tokenizers that never join characters across a space or line end, so
-    that a text's ids are those of its words in a row.
+    that a text's ids are those of its words in a row.  If the tokenizer also
+    ignores case and splits letters from punctuation, words of letters go
+    straight to its model, which takes half the time.
     """
 
     def __init__(self, path: str, keep: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
         self.keep = keep
         self.known: dict[str, bytes] = {}
+        self.spelling: dict[str, str] = {}
+        self.plain = all(
+            self._encoded([whole])[0] == b"".join(self._packed(self._modelled(part)) for part in parts)
+            for whole, parts in {"Words,": ("words", ","), "É.": ("é", "."), "xyZZy": ("xyzzy",)}.items()
+        )
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return np.array(ids, dtype="<u4").tobytes()
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        return [self._packed(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _modelled(self, word: str) -> list[int]:
+        """The model's ids of one run of characters, spelt in its byte alphabet."""
+        for char in set(word) - self.spelling.keys():
+            self.spelling[char] = _BYTES.pre_tokenize_str(char)[0][0]
+        return [t.id for t in self.tokenizer.model.tokenize("".join(map(self.spelling.__getitem__, word)))]
+
+    def _letters(self, word: str) -> bytes | None:
+        """Ids of a word of letters, with a comma or full stop at most; None for other words."""
+        tail = word[-1:] if word[-1:] in (",", ".") else ""
+        core = word[: len(word) - len(tail)]
+        # Final sigma has two lower-case forms.
+        small = core.lower() if "\u03a3" not in core else ""
+        if not (small.isalpha() and core.isalpha() and unicodedata.is_normalized("NFC", core)):
+            return None
+        if (ids := self.known.get(small)) is None:
+            ids = self.known[small] = self._packed(self._modelled(small))
+        if tail and tail not in self.known:
+            self.known[tail] = self._packed(self._modelled(tail))
+        return ids + self.known[tail] if tail else ids
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            new = list({w for w in words if w not in self.known})
+            new = {w for w in words if w not in self.known}
             if len(self.known) + len(new) > self.keep:
                 self.known.clear()
-                new = list(set(words))
-            for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+                new = set(words)
+            other = []
+            for word in new:
+                if self.plain and (ids := self._letters(word)) is not None:
+                    self.known[word] = ids
+                else:
+                    other.append(word)
+            self.known.update(zip(other, self._encoded(other)))
             yield b"".join(map(self.known.__getitem__, words))
 
 

@@ -112,7 +112,7 @@ def drop_repeated_passages(
        from the first document that has them, compared one by one.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")
+        F.col(id_col).cast("long").alias("__id"), F.col(text_col).alias("__text")
     )
     span = window - phrase + 1
 
@@ -120,7 +120,7 @@ def drop_repeated_passages(
         runs = RunHashes(_PRIMES[0])
         for batch in batches:
             out = []
-            for doc, text in zip(batch["_id"].tolist(), batch["_text"]):
+            for doc, text in zip(batch["__id"].tolist(), batch["__text"]):
                 words = split_words(text)
                 if len(words) >= window:
                     hashes = runs(_hashed(words), phrase)
@@ -129,23 +129,23 @@ def drop_repeated_passages(
                     at = at[first]
                     out.append((doc, at.astype(np.int32), hashes[at].view(np.int64)))
             if out:
-                yield _rows(out, ["_id", "at", "phrase"])
+                yield _rows(out, ["__id", "at", "phrase"])
 
-    picks = stored(texts.mapInPandas(pick, "_id long, at int, phrase long"), "phrases")
+    picks = stored(texts.mapInPandas(pick, "__id long, at int, phrase long"), "phrases")
     confirmed = stored(
-        picks.groupBy("phrase").agg(F.min("_id").alias("a"), F.max("_id").alias("b")).where("a < b").select("phrase"),
+        picks.groupBy("phrase").agg(F.min("__id").alias("a"), F.max("__id").alias("b")).where("a < b").select("phrase"),
         "confirmed-phrases",
     )
-    shared = picks.join(confirmed, "phrase").groupBy("_id").agg(F.collect_list("at").alias("at"))
+    shared = picks.join(confirmed, "phrase").groupBy("__id").agg(F.collect_list("at").alias("at"))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         phrase_runs, window_runs = (RunHashes(p) for p in _PRIMES)
         for batch in batches:
-            split = [split_words(t) for t in batch["_text"]]
+            split = [split_words(t) for t in batch["__text"]]
             phrases = {b" ".join(w[i : i + phrase]) for w, at in zip(split, batch["at"]) for i in at}
             joined = [b" ".join(w) for w in split]
             out = []
-            for doc, words, text, found in zip(batch["_id"].tolist(), split, joined, located(joined, phrases)):
+            for doc, words, text, found in zip(batch["__id"].tolist(), split, joined, located(joined, phrases)):
                 ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
                 occurs = np.zeros(len(words), bool)
                 occurs[np.searchsorted(ends, np.array(found, np.int64), side="right")] = True
@@ -158,35 +158,35 @@ def drop_repeated_passages(
                 windows = window_runs(hashed, window).view(np.int64)
                 for at, stop in zip(starts[kept].tolist(), stops[kept].tolist()):
                     out.append((doc, at, hashes[picks[at]].view(np.int64), windows[at:stop]))
-            yield pd.DataFrame(out, columns=["_id", "at", "phrase", "windows"])
+            yield pd.DataFrame(out, columns=["__id", "at", "phrase", "windows"])
 
     # Windows are told apart by 128 bits: their own hash and their phrase's.
     found = stored(
-        texts.join(shared, "_id")
-        .mapInPandas(surroundings, "_id long, at int, phrase long, windows array<long>")
+        texts.join(shared, "__id")
+        .mapInPandas(surroundings, "__id long, at int, phrase long, windows array<long>")
         .withColumn("whole", F.xxhash64("windows")),
         "surroundings",
     )
-    firsts = stored(found.groupBy("phrase", "whole").agg(F.min("_id").alias("first")), "first-surroundings")
+    firsts = stored(found.groupBy("phrase", "whole").agg(F.min("__id").alias("first")), "first-surroundings")
     several = stored(firsts.groupBy("phrase").count().where("count > 1").select("phrase"), "varied-phrases")
     placed = found.join(firsts, ["phrase", "whole"])
-    again = placed.where("_id > first").select("_id", "at", (F.size("windows") + window - 1).alias("length"))
+    again = placed.where("__id > first").select("__id", "at", (F.size("windows") + window - 1).alias("length"))
     single = stored(
-        placed.where("_id = first")
+        placed.where("__id = first")
         .join(several, "phrase", "left_semi")
-        .select("_id", "phrase", "at", F.posexplode("windows").alias("i", "hash"))
-        .select("_id", "phrase", "hash", (F.col("at") + F.col("i")).alias("at")),
+        .select("__id", "phrase", "at", F.posexplode("windows").alias("i", "hash"))
+        .select("__id", "phrase", "hash", (F.col("at") + F.col("i")).alias("at")),
         "windows",
     )
     earliest = stored(
         single.groupBy("phrase", "hash")
-        .agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
+        .agg(F.min("__id").alias("first"), F.max("__id").alias("last"))
         .where("first < last")
         .select("phrase", "hash", "first"),
         "repeated-windows",
     )
-    alone = single.join(earliest, ["phrase", "hash"]).where("_id > first").select("_id", "at", F.lit(window).alias("length"))
-    drops = again.union(alone).groupBy("_id").agg(F.collect_list("at").alias("_at"), F.collect_list("length").alias("_length"))
+    alone = single.join(earliest, ["phrase", "hash"]).where("__id > first").select("__id", "at", F.lit(window).alias("length"))
+    drops = again.union(alone).groupBy("__id").agg(F.collect_list("at").alias("__at"), F.collect_list("length").alias("__length"))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def keep(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
@@ -201,10 +201,10 @@ def drop_repeated_passages(
             rows.append((kept.decode("utf-8", "surrogatepass"), len(words), int(gone.sum())))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    joined = docs.join(drops, F.col(id_col).cast("long") == F.col("_id"), "left")
-    columns = [F.col("_kept.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    counts = [F.col(f"_kept.{c}") for c in ("n_words", "n_removed")]
-    return joined.withColumn("_kept", keep(F.col(text_col), F.col("_at"), F.col("_length"))).select(*columns, *counts)
+    joined = docs.join(drops, F.col(id_col).cast("long") == F.col("__id"), "left")
+    columns = [F.col("__kept.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed")]
+    counts = [F.col(f"__kept.{c}") for c in ("n_words", "n_removed")]
+    return joined.withColumn("__kept", keep(F.col(text_col), F.col("__at"), F.col("__length"))).select(*columns, *counts)
 
 
 def passage_dedup_report(spark: SparkSession, root: str) -> DataFrame:

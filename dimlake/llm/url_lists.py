@@ -65,22 +65,22 @@ def filter_urls(
     host, stored beforehand so that a very common host can be split.
     """
     intervals = validity_intervals(entries)
-    hosts = captures.select(host(F.col(url_col)).alias("_host")).where("_host <> ''").distinct()
+    hosts = captures.select(host(F.col(url_col)).alias("__host")).where("__host <> ''").distinct()
     listed = stored(
-        hosts.select("_host", F.explode(domains(F.col("_host"))).alias("domain"))
+        hosts.select("__host", F.explode(domains(F.col("__host"))).alias("domain"))
         .join(intervals, "domain")
-        .groupBy("_host")
-        .agg(F.sort_array(F.collect_list(F.struct("list", "domain", "valid_from", "valid_to"))).alias("_listed")),
+        .groupBy("__host")
+        .agg(F.sort_array(F.collect_list(F.struct("list", "domain", "valid_from", "valid_to"))).alias("__listed")),
         "listed-hosts",
     )
     at = F.col(time_col)
     active = F.filter(
-        F.coalesce("_listed", F.array()),
+        F.coalesce("__listed", F.array()),
         lambda e: F.coalesce((e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])), F.lit(False)),
     )
-    found = captures.withColumn("_host", host(F.col(url_col))).join(listed, "_host", "left")
+    found = captures.withColumn("__host", host(F.col(url_col))).join(listed, "__host", "left")
     return found.select(
-        *[F.col(f"`{c}`") for c in captures.columns],
+        *[F.col(f"`{c}`") for c in captures.columns if c not in ("blocked", "blocked_by")],
         (F.size(active) > 0).alias("blocked"),
         F.array_distinct(F.transform(active, lambda e: F.struct(e["list"].alias("list"), e["domain"].alias("domain")))).alias(
             "blocked_by"

@@ -176,7 +176,7 @@ def write_bundles(
         if writer:
             writer.close()
 
-    records = pages.join(revisits, "page_id", "left").select(
+    records = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(
         F.col("page_id").cast("long"), F.col("url"), payload.alias("payload"), F.sha1(payload).alias("digest"), F.col("original").cast("long")
     )
     return stored(records.mapInPandas(write, _INDEX), "warc-index")
