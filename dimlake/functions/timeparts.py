@@ -35,7 +35,8 @@ def epoch_to_date(ms: Column | str) -> Column:
 
 def time_of_day(ms: Column | str) -> Column:
     """Clock time of the instant in UTC, ``HH:mm:ss`` on a 24-hour clock."""
-    return F.date_format(utc_wall_clock(ms), "HH:mm:ss")
+    # From the text: formatting would pass through the session's time zone.
+    return F.substring(utc_wall_clock(ms).cast("string"), 12, 8)
 
 
 def calendar_parts(ms: Column | str) -> dict[str, Column]:
@@ -54,7 +55,7 @@ def calendar_parts(ms: Column | str) -> dict[str, Column]:
         "year": F.year(t),
         "weekday": F.date_format(t, "E"),
         "day_of_month": F.dayofmonth(t),
-        "time_of_day": F.date_format(t, "HH:mm:ss"),
+        "time_of_day": time_of_day(ms),
     }
 
 

@@ -35,17 +35,16 @@ def group_facts(
     """``max_<m>``, ``min_<m>`` and ``average_<m>`` of a measure per group.
 
     The average is of non-NULL values (NULL when there are none).  For a
-    decimal measure it is Spark's exact decimal mean, rounded half away from
-    zero at six extra digits.  ``truncate_scale`` instead truncates the exact
+    decimal measure it is the exact mean, rounded half away from zero to six
+    decimals.  ``truncate_scale`` instead truncates the exact
     mean toward zero to that many decimals.
     """
     c = F.col(measure)
     names = (f"max_{measure}", f"min_{measure}", f"average_{measure}")
-    if truncate_scale is None:
-        return df.groupBy(group).agg(
-            F.max(c).alias(names[0]), F.min(c).alias(names[1]), F.avg(c).alias(names[2])
-        )
     dtype = df.schema[measure].dataType
+    if truncate_scale is None:
+        average = F.round(F.avg(c), 6) if isinstance(dtype, DecimalType) else F.avg(c)
+        return df.groupBy(group).agg(F.max(c).alias(names[0]), F.min(c).alias(names[1]), average.alias(names[2]))
     if not isinstance(dtype, NumericType):
         raise TypeError(f"{measure} is not numeric")
     exact = c if isinstance(dtype, DecimalType) else c.cast("decimal(38,10)")

@@ -1,16 +1,9 @@
-"""Joins that stay safe at any scale.
+"""Joins of large tables on keys that may be NULL or very common.
 
-Two rules:
-
-* A side is broadcast only after its exact size has been measured and found
-  below the session's broadcast threshold.  The measure is one aggregate over
-  the (small) side's projected columns, so the bound is proven, not guessed
-  from file sizes.
-* Otherwise the join shuffles, and keys that carry a large share of the big
-  side are salted: their rows are spread over ``salts`` buckets and the
-  matching rows of the other side are copied into every bucket.  Keys with a
-  NULL part never match, so their rows are spread too instead of all landing
-  in the one partition NULL hashes to.
+Adaptive execution picks the physical join from the sides' real sizes and
+splits partitions that a common key makes large.  What it cannot know is that
+rows with a NULL key never match: those are spread here, or they would all
+meet in one partition.
 """
 
 from __future__ import annotations
@@ -19,138 +12,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    ByteType,
-    DecimalType,
-    ShortType,
-    StringType,
-)
-
-from dimlake.session import broadcast_limit, shuffle_partitions
-
-# Rough per-row bookkeeping of a broadcast hash relation, in bytes.
-_ROW_OVERHEAD = 24
-
-
-def measured_bytes(df: DataFrame) -> int:
-    """Exact payload of ``df``'s rows: string bytes plus fixed-width values."""
-    terms = [F.lit(_ROW_OVERHEAD)]
-    for fld in df.schema.fields:
-        c = F.col(f"`{fld.name}`")
-        dt = fld.dataType
-        if isinstance(dt, (StringType, BinaryType)):
-            terms.append(F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8))
-        elif isinstance(dt, (BooleanType, ByteType)):
-            terms.append(F.lit(1))
-        elif isinstance(dt, ShortType):
-            terms.append(F.lit(2))
-        elif isinstance(dt, DecimalType) and dt.precision > 18:
-            terms.append(F.lit(16))
-        else:
-            terms.append(F.lit(8))
-    row = terms[0]
-    for t in terms[1:]:
-        row = row + t
-    total = df.agg(F.coalesce(F.sum(row.cast("long")), F.lit(0)).alias("b")).first()
-    return int(total["b"])
-
-
-def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` is proven small enough to copy to every executor."""
-    if limit is None:
-        limit = broadcast_limit(df.sparkSession)
-    if limit < 0:
-        return False
-    return measured_bytes(df) <= limit
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Keys holding more than 1/(2P) of ``df``'s rows, P the shuffle partitions.
-
-    There are fewer than 2P such keys by construction, so the result is safe
-    to broadcast.  Counting is a partially aggregated pass over the keys only.
-    """
-    keys = list(keys)
-    parts = parts or shuffle_partitions(df.sparkSession)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("_rows") * F.lit(2 * parts) > F.col("_total"))
-        .select(*keys)
-    )
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    salts: int | None = None,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Shuffle join on ``keys`` that splits hot keys of ``left``.
-
-    Hot keys are counted from ``left`` (see ``hot_keys``) unless given as
-    ``hot``, a small DataFrame of key columns, which a stream must do since
-    it cannot count its own future rows.  ``how`` is one of inner, left,
-    left_semi, left_anti: the right side is copied per bucket, so right and
-    full joins are not supported.
-    """
-    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"salted_join does not support how={how!r}")
-    keys = list(keys)
-    n = int(salts or shuffle_partitions(left.sparkSession))
-    if hot is None:
-        hot = hot_keys(left, keys)
-    hot = hot.select(*keys).distinct().withColumn("_hot", F.lit(True))
 
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
+from dimlake.session import broadcast_limit
 
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(n))
-    left_tagged = (
-        left.join(F.broadcast(hot), keys, "left")
-        .withColumn("_salt", F.when(F.col("_hot") | any_null, spread).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    right_tagged = (
-        right.join(F.broadcast(hot), keys, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop("_hot")
-    )
-    joined = left_tagged.join(right_tagged, keys + ["_salt"], how)
-    return joined.drop("_salt")
+# Partitions over which rows with a NULL key are spread.
+_SPREAD = 1000
 
 
-def sized_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    broadcast_right: bool | None = None,
-    salts: int | None = None,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Equi-join ``left`` (large) with ``right`` on same-named ``keys``.
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when the text of ``df``'s rows is measured to be below the session's broadcast threshold.
 
-    Broadcasts ``right`` when it is measured (or declared) small enough;
-    otherwise a salted shuffle join spreads hot keys (counted from ``left``,
-    or given as ``hot``).  Key columns appear once, taken from ``left``.
+    Only streams need this: their joins are planned before any data is seen.
     """
-    if broadcast_right is None:
-        broadcast_right = fits_broadcast(right)
-    if broadcast_right:
-        return left.join(F.broadcast(right), list(keys), how)
-    return salted_join(left, right, keys, how, salts=salts, hot=hot)
+    size = F.lit(24 + 8 * len(df.columns))
+    for name in df.columns:
+        size = size + F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0))
+    return (df.agg(F.sum(size.cast("long"))).first()[0] or 0) <= broadcast_limit(df.sparkSession)
+
+
+def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on same-named ``keys``, which appear once; NULL matches nothing."""
+    missing = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    row = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(_SPREAD)) + 1
+    spread = left.withColumn("_spread", F.when(missing, row).otherwise(F.lit(0)).cast("long"))
+    # Always 0, computed so that it stays part of the key.
+    fixed = right.withColumn("_spread", F.pmod(F.xxhash64(*keys), F.lit(1)).cast("long"))
+    return spread.join(fixed, [*keys, "_spread"], how).drop("_spread")

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 
+def strip_space(text: Column | str) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def convert_or_fail(col: Column, dtype, label: str, *, blank_as_null: bool = False) -> Column:
     """``col`` converted to ``dtype``; NULL stays NULL, anything unconvertible raises.
 
@@ -22,7 +27,7 @@ def convert_or_fail(col: Column, dtype, label: str, *, blank_as_null: bool = Fal
     """
     source = col
     if blank_as_null:
-        source = F.when(F.trim(col.cast("string")) == F.lit(""), F.lit(None)).otherwise(col)
+        source = F.when(strip_space(col.cast("string")) == F.lit(""), F.lit(None)).otherwise(col)
     if isinstance(dtype, StringType):
         return source.cast("string")
     converted = source.try_cast(dtype)

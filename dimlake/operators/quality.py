@@ -11,9 +11,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -88,56 +89,37 @@ class Check:
     expected: object
 
 
-def _same_value(actual: Column, expected: Column) -> Column:
-    numeric = actual.try_cast("double") == expected.try_cast("double")
-    return F.coalesce(numeric, actual.eqNullSafe(expected))
+def _equal(actual: object, expected: object) -> bool:
+    """Equality by value; text never equals a number."""
+    if isinstance(expected, str) and isinstance(actual, (date, timedelta)):
+        return str(actual) == expected
+    return actual == expected
+
+
+def _outcome(spark: SparkSession, check: Check) -> tuple[str, str | None, str | None, bool]:
+    """Run one check; a query that fails or returns no row is a failed check."""
+    text = lambda v: None if v is None else str(v)
+    try:
+        rows = spark.sql(check.sql).limit(1).collect()
+    except PySparkException as exc:
+        log.warning("check %s cannot run: %s", check.name, str(exc).splitlines()[0])
+        rows = []
+    passed = bool(rows) and _equal(rows[0][0], check.expected)
+    return check.name, text(rows[0][0]) if rows else None, text(check.expected), passed
 
 
 def check_expected(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     """Evaluate every check; one row per check with actual, expected and passed.
 
-    Values compare by value (numbers numerically, NULL equal to NULL); a
-    query that returns no row, or cannot run at all, fails.  All queries run
-    as one Spark job.
+    Each query runs by itself, so one that fails takes no other with it.
+    Values are compared as they are, whole numbers to the last digit; NULL
+    equals NULL.
     """
     if not checks:
         raise ValueError("check_expected needs at least one check; an empty list never passes")
-    schema = StructType(
-        [
-            StructField("_i", LongType()),
-            StructField("check_name", StringType()),
-            StructField("expected", StringType()),
-        ]
+    return spark.createDataFrame(
+        [_outcome(spark, c) for c in checks], "check_name string, actual string, expected string, passed boolean"
     )
-    wanted = spark.createDataFrame(
-        [(i, c.name, None if c.expected is None else str(c.expected)) for i, c in enumerate(checks)], schema
-    )
-    actuals = []
-    for i, c in enumerate(checks):
-        try:
-            result = spark.sql(c.sql)
-        except (AnalysisException, ParseException) as exc:
-            # A query that cannot run yields no row, so the check fails and
-            # the others are still reported.
-            log.warning("check %s cannot run: %s", c.name, str(exc).splitlines()[0])
-            continue
-        first = result.columns[0]
-        actuals.append(
-            result.limit(1).select(
-                F.lit(i).cast("long").alias("_i"),
-                F.col(f"`{first}`").cast("string").alias("actual"),
-                F.lit(True).alias("_has_row"),
-            )
-        )
-    if not actuals:
-        actuals = [
-            spark.createDataFrame([], "_i bigint, actual string, _has_row boolean")
-        ]
-    joined = wanted.join(_union_all(actuals), "_i", "left")
-    passed = F.coalesce(F.col("_has_row"), F.lit(False)) & _same_value(F.col("actual"), F.col("expected"))
-    return joined.select(
-        "check_name", "actual", "expected", F.coalesce(passed, F.lit(False)).alias("passed")
-    ).orderBy("_i")
 
 
 # --- column rules --------------------------------------------------------

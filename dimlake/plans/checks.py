@@ -17,6 +17,7 @@ from dimlake.operators.quality import (
     Check,
     check_expected,
     check_has_rows,
+    enforce,
     reconcile_counts,
     reconcile_partitions,
 )
@@ -83,16 +84,20 @@ def _table_or_none(t: SourceTables, name: str) -> DataFrame | None:
 
 
 def check_has_rows_report(spark: SparkSession, root: str, names: Sequence[str] = ALL_TABLES) -> DataFrame:
-    """Row counts of the named source tables; a missing table fails."""
+    """Row counts of the named source tables; raises, naming them, if any is empty or missing."""
     t = SourceTables(spark, root)
-    return check_has_rows(spark, {name: _table_or_none(t, name) for name in names})
+    report = check_has_rows(spark, {name: _table_or_none(t, name) for name in names})
+    enforce(report, "table_name")
+    return report
 
 
 def check_expected_report(
     spark: SparkSession, root: str, checks: Sequence[Check] = DEFAULT_CHECKS
 ) -> DataFrame:
     SourceTables(spark, root).register_views((LISTEN_LOG, SONG_CATALOG, BIKE_TRIPS, BIKE_STATIONS))
-    return check_expected(spark, checks)
+    report = check_expected(spark, checks)
+    enforce(report, "check_name")
+    return report
 
 
 def reconcile_counts_report(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from dimlake.plans import star
 from dimlake.schemas import LOG_EVENT, SONG_RECORD, SONGPLAY, TIME
 from dimlake.session import ScratchFolder, scratch_path
 from dimlake.sources.files import month_range, scan_json
-from dimlake.sources.sinks import read_back, replace_partitions, replace_table, table_counts
+from dimlake.sources.sinks import clear_partitions, read_back, replace_partitions, replace_table, table_counts
 from dimlake.sources.tables import SourceTables
 
 LAKE_TABLES = ("songs", "artists", "users", "time", "songplays")
@@ -196,7 +196,8 @@ def backfill_play_months(
 
     Only those months' partitions of ``target`` (by load_year, load_month,
     the landing folder's year and month) are replaced; rerunning a month
-    rewrites it with the same rows.
+    rewrites it with the same rows.  A month whose log no longer holds plays
+    ends up empty; one without any log rows is left as it was.
     """
     months = month_range(first, last)
     rows = log.where(landing_month_filter("src_file", months)).withColumns(
@@ -206,7 +207,9 @@ def backfill_play_months(
         }
     )
     fact = star.fact_songplays(rows, catalog, extra=list(LOAD_PARTITIONS))
+    seen = rows.groupBy(*LOAD_PARTITIONS).agg(F.count_if(F.col("page") == "NextSong").alias("plays")).collect()
     replace_partitions(fact, target, LOAD_PARTITIONS)
+    clear_partitions(spark, target, SONGPLAY, [dict(zip(LOAD_PARTITIONS, r)) for r in seen if not r["plays"]])
 
 
 PLAY_BACKFILL_SCHEMA = StructType(SONGPLAY.fields + [StructField(c, IntegerType()) for c in LOAD_PARTITIONS])

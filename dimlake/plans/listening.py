@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimlake.functions.keys import region_of
 from dimlake.functions.timeparts import hour_block, season_of, utc_wall_clock
-from dimlake.operators.joins import sized_join
+from dimlake.operators.joins import equi_join
 from dimlake.operators.ranking import flag_extremes, ties_at_max, top_k_per_group
 from dimlake.plans import star
 from dimlake.plans.star import (
@@ -219,7 +219,7 @@ def approx_distinct_artists_played(fact: DataFrame, rsd: float = 0.01) -> DataFr
 def played_songs(fact: DataFrame, songs: DataFrame) -> DataFrame:
     """Each matched play with the attributes of every songs row of its id."""
     plays = star.matched_plays(fact).select("songplay_id", "start_time", "song_id")
-    joined = sized_join(plays, songs, ["song_id"], "inner")
+    joined = equi_join(plays, songs, ["song_id"], "inner")
     return joined.select("songplay_id", "start_time", "song_id", "title", "artist_id", "year", "duration")
 
 
@@ -258,12 +258,9 @@ def enrich_plays(
     users = users_latest.select(F.col("user_id").alias("_uid"), "first_name", "last_name")
     songs = songs_keyed.select("song_id", "title", "duration")
     artists = artists_keyed.select("artist_id", F.col("name").alias("artist_name"))
-    # The listener dimension is derived from the whole log, so measuring it
-    # up front would cost a second pass; adaptive execution broadcasts it from
-    # its actual shuffle size and splits the busiest listener's partition.
     joined = plays.join(users, "_uid", "left")
-    joined = sized_join(joined, songs, ["song_id"], "left")
-    joined = sized_join(joined, artists, ["artist_id"], "left")
+    joined = equi_join(joined, songs, ["song_id"], "left")
+    joined = equi_join(joined, artists, ["artist_id"], "left")
     return joined.select(
         "songplay_id",
         "start_time",

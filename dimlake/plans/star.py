@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dimlake.functions.keys import play_id
 from dimlake.functions.timeparts import calendar_parts, utc_wall_clock
 from dimlake.operators.aggregates import pick_latest, pick_smallest
-from dimlake.operators.joins import sized_join
+from dimlake.operators.joins import equi_join
 from dimlake.sources.tables import SourceTables
 
 PLAY_PAGE = "NextSong"
@@ -98,29 +98,16 @@ def catalog_keys(catalog: DataFrame) -> DataFrame:
     ).where(F.col("title").isNotNull() & F.col("artist_name").isNotNull() & F.col("duration").isNotNull())
 
 
-def match_catalog(
-    plays: DataFrame,
-    catalog: DataFrame,
-    *,
-    broadcast_catalog: bool | None = None,
-    hot_songs: DataFrame | None = None,
-) -> DataFrame:
+def match_catalog(plays: DataFrame, catalog: DataFrame, *, broadcast_catalog: bool = False) -> DataFrame:
     """Left-join plays to every catalog record with the same song, artist and length.
 
     The comparison is exact (case, spaces, every digit); NULL never matches.
-    Repeated catalog records repeat the play.  The catalog side is broadcast
-    when its measured size allows, otherwise the shuffle join salts the
-    handful of hot songs that dominate plays: counted from the plays, or
-    given as ``hot_songs`` (song, artist, length) rows.
+    Repeated catalog records repeat the play.  A stream sets
+    ``broadcast_catalog`` after measuring the catalog, since nothing adapts
+    its join later.
     """
-    return sized_join(
-        plays,
-        catalog_keys(catalog),
-        MATCH_KEYS,
-        "left",
-        broadcast_right=broadcast_catalog,
-        hot=hot_songs,
-    )
+    keys = catalog_keys(catalog)
+    return equi_join(plays, F.broadcast(keys) if broadcast_catalog else keys, MATCH_KEYS, "left")
 
 
 def songplay_rows(matched: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -148,8 +135,7 @@ def fact_songplays(
     catalog: DataFrame,
     *,
     extra: Sequence[str] = (),
-    broadcast_catalog: bool | None = None,
-    hot_songs: DataFrame | None = None,
+    broadcast_catalog: bool = False,
 ) -> DataFrame:
     """Every play with the song and artist ids of its matching catalog records.
 
@@ -170,7 +156,7 @@ def fact_songplays(
         *[c for c in extra if c not in ("level", "location")],
     ]
     plays = play_events(log).select(*needed)
-    matched = match_catalog(plays, catalog, broadcast_catalog=broadcast_catalog, hot_songs=hot_songs)
+    matched = match_catalog(plays, catalog, broadcast_catalog=broadcast_catalog)
     return songplay_rows(matched, extra)
 
 

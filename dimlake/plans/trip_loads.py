@@ -10,6 +10,7 @@ nothing and other months are never touched.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from dimlake.session import scratch_path
 from dimlake.sources.files import month_range, scan_csv, scan_periods
 from dimlake.sources.sinks import (
     append_table,
+    clear_partitions,
     declare_table,
     materialize,
     read_back,
@@ -85,8 +87,8 @@ def backfill_trip_months(
     """Load the month folders ``first``..``last`` into a month-partitioned table.
 
     Partitions are the folder's (load_year, load_month), not the trip's start.
-    Only months with a file are replaced; a month without one is left as it
-    was.  Rerunning a month rewrites the same rows.
+    Only months with a file are replaced, by nothing if the file has no rows;
+    a month without one is left as it was.  Rerunning a month rewrites the same rows.
     """
     months = month_range(first, last)
     template = files_root.rstrip("/") + "/trips/{year}/{month}/"
@@ -102,7 +104,10 @@ def backfill_trip_months(
         F.regexp_extract("_file", _FOLDER_MONTH, 1).cast("int").alias("load_year"),
         F.regexp_extract("_file", _FOLDER_MONTH, 2).cast("int").alias("load_month"),
     )
+    landed = {tuple(map(int, m.groups())) for f in rows.inputFiles() if (m := re.search(_FOLDER_MONTH, f))}
+    filled = {tuple(r) for r in tagged.select(*MONTH_PARTITIONS).distinct().collect()}
     replace_partitions(tagged, target, MONTH_PARTITIONS)
+    clear_partitions(spark, target, TRIP, [dict(zip(MONTH_PARTITIONS, m)) for m in sorted(landed - filled)])
 
 
 def build_trip_facts(spark: SparkSession, trips: DataFrame, warehouse: str) -> DataFrame:

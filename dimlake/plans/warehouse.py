@@ -242,10 +242,12 @@ def build_warehouse_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_null_keys_report(spark: SparkSession, root: str) -> DataFrame:
-    """Key NULL counts of the fact the warehouse load would write (no gate)."""
+    """Key NULL counts of the fact the warehouse load would write; raises if there are any."""
     t = SourceTables(spark, root)
     songplays = warehouse_songplays(staging_events_typed(t.listen_log), t.song_catalog)
-    return check_null_keys(songplays, GATED_KEYS)
+    report = check_null_keys(songplays, GATED_KEYS)
+    enforce(report, "column_name")
+    return report
 
 
 def stage_log_events_report(spark: SparkSession, root: str) -> DataFrame:

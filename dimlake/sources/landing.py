@@ -27,6 +27,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from dimlake.operators.loads import strip_space
 from dimlake.schemas import LOG_EVENT, STAGING_EVENT
 
 QUARANTINE_COLUMNS = ["src_file", "line_no", "value"]
@@ -71,8 +72,16 @@ def classify_landed_lines(
         paths = [(f.name, f.name, f.dataType) for f in LOG_EVENT.fields]
     keep = ["src_file", "line_no", "value"]
 
-    text = F.trim(F.col("value"))
-    parsed = lines.select(*keep, F.when(text.startswith("{"), F.try_parse_json(text)).alias("_v"))
+    text = strip_space("value")
+    # The parser ignores what follows a complete value, so the line is parsed
+    # as the first of two array elements: the mark comes second only if the
+    # line holds one value and nothing else.
+    mark = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == mark
+    parsed = lines.select(
+        *keep, F.when(text.startswith("{") & whole, F.try_variant_get(pair, "$[0]", "variant")).alias("_v")
+    )
     fields = parsed.select(
         *keep,
         "_v",
@@ -86,7 +95,7 @@ def classify_landed_lines(
         present = _present(field)
         kind_ok = _kind_ok(F.schema_of_variant(field), source_types[key])
         if column in text_to_int:
-            raw = F.trim(F.try_variant_get(field, "$", "string"))
+            raw = strip_space(F.try_variant_get(field, "$", "string"))
             value = F.when(raw == F.lit(""), F.lit(None).cast("int")).otherwise(raw.try_cast("int"))
             converts = (raw == F.lit("")) | value.isNotNull()
         else:

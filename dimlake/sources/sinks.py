@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimlake.session import shuffle_partitions
+from dimlake.session import ScratchFolder, shuffle_partitions
 
 
 def _writer(
@@ -56,8 +56,16 @@ def replace_table(
 ) -> None:
     """Replace the whole table at ``path`` with ``df``.
 
-    Never point this at a table ``df`` itself reads from.
+    If there is a table already, the new rows are first stored beside it, in
+    the checkpoint folder: rows that fail to compute leave the old table as it
+    is.  Never point this at a table ``df`` itself reads from.
     """
+    if table_exists(df.sparkSession, path):
+        with ScratchFolder(df.sparkSession, "replacement") as ready:
+            df.write.parquet(ready)
+            stored = df.sparkSession.read.schema(df.schema).parquet(ready)
+            _writer(stored, partition_by, compression, spread).mode("overwrite").parquet(path)
+        return
     _writer(df, partition_by, compression, spread).mode("overwrite").parquet(path)
 
 
@@ -76,6 +84,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, schema: StructType, partitions: Iterable[dict[str, int]]) -> None:
+    """Leave the given partitions without rows; ``schema`` is that of the other columns."""
+    for values in partitions:
+        folder = "/".join(f"{name}={value}" for name, value in values.items())
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a written table, restoring declared column order and types."""
     if schema is None:

@@ -18,13 +18,12 @@ since a stream cannot count its own future rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimlake.operators.joins import fits_broadcast, hot_keys
+from dimlake.operators.joins import fits_broadcast
 from dimlake.plans import star
 from dimlake.schemas import LOG_EVENT, SONGPLAY
-from dimlake.sources.sinks import read_back, table_exists
+from dimlake.sources.sinks import read_back
 
 
 def start_refresh(
@@ -50,14 +49,7 @@ def start_refresh(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     plays = reader.json(log_glob)
-    if fits_broadcast(catalog):
-        fact = star.fact_songplays(plays, catalog, broadcast_catalog=True)
-    else:
-        # A stream cannot count its own future rows; the songs that were hot
-        # in the plays written so far are salted instead.
-        fact = star.fact_songplays(
-            plays, catalog, broadcast_catalog=False, hot_songs=hot_songs_so_far(spark, target, catalog)
-        )
+    fact = star.fact_songplays(plays, catalog, broadcast_catalog=fits_broadcast(star.catalog_keys(catalog)))
     writer = (
         fact.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -71,20 +63,6 @@ def start_refresh(
     return writer.start(target)
 
 
-def hot_songs_so_far(spark: SparkSession, target: str, catalog: DataFrame) -> DataFrame:
-    """Match keys of the songs holding a large share of the plays already in ``target``.
-
-    Empty when nothing has been written yet.  The list has fewer than 2P
-    rows by construction (P the shuffle partitions).
-    """
-    keys = star.catalog_keys(catalog)
-    if not table_exists(spark, target):
-        return keys.select(*star.MATCH_KEYS).limit(0)
-    seen = spark.read.parquet(target).where(F.col("song_id").isNotNull()).select("song_id")
-    hot_ids = hot_keys(seen, ["song_id"])
-    return keys.join(F.broadcast(hot_ids), "song_id", "left_semi").select(*star.MATCH_KEYS)
-
-
 def refresh_plays(
     spark: SparkSession,
     log_glob: str,

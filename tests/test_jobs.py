@@ -11,11 +11,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dimlake.functions.timeparts import time_of_day
+from dimlake.operators.aggregates import group_facts
 from dimlake.operators.quality import Check, DataQualityError, check_expected, check_has_rows, enforce
 from dimlake.plans import checks, lake, star, trip_loads, warehouse
 from dimlake.schemas import LOG_EVENT, SONG_RECORD, TRIP, WAREHOUSE_TABLES
-from dimlake.sources.files import file_manifest
-from dimlake.sources.sinks import declare_table, read_back
+from dimlake.sources.files import file_manifest, scan_csv
+from dimlake.sources.landing import parse_landed_lines
+from dimlake.sources.sinks import declare_table, read_back, replace_table
 from dimlake.sources.tables import SourceTables
 from dimlake.streaming.refresh import read_songplays, refresh_plays, start_refresh
 from tests.conftest import assert_matches_sql, rows_of
@@ -305,9 +308,24 @@ def test_has_rows_flags_empty_and_missing(spark):
     assert {r["table_name"]: r["passed"] for r in report.collect()} == {"trips": False, "stations": False}
 
 
-def test_has_rows_report_flags_a_missing_table(spark, sf):
-    report = checks.check_has_rows_report(spark, sf, ["bike_trips", "no_such_table"])
-    assert {r["table_name"]: r["passed"] for r in report.collect()} == {"bike_trips": True, "no_such_table": False}
+def test_has_rows_report_fails_naming_a_missing_table(spark, sf):
+    assert all(r["passed"] for r in checks.check_has_rows_report(spark, sf, ["bike_trips"]).collect())
+    with pytest.raises(DataQualityError, match="no_such_table"):
+        checks.check_has_rows_report(spark, sf, ["bike_trips", "no_such_table"])
+
+
+def test_expected_values_are_compared_as_they_are(spark):
+    wanted = [
+        Check("long", "SELECT 9007199254740993", 9007199254740992),
+        Check("suffix", "SELECT '1d'", "1"),
+        Check("zeros", "SELECT '007'", 7),
+        Check("fails", "SELECT raise_error('broken')", None),
+        Check("whole", "SELECT 2.0D", 2),
+        Check("day", "SELECT DATE'2018-01-02'", "2018-01-02"),
+    ]
+    assert {r["check_name"] for r in check_expected(spark, wanted).collect() if r["passed"]} == {"whole", "day"}
+    with pytest.raises(DataQualityError, match="fails"):
+        enforce(check_expected(spark, wanted), "check_name")
 
 
 def test_query_views_binds_parameters(spark, sf):
@@ -350,43 +368,6 @@ def test_stream_refresh_restarts_without_duplicates(spark, tiny, scratch):
     _same_rows(out, expected.select(*out.columns))
 
 
-def test_stream_refresh_salts_when_catalog_is_not_broadcast(spark, tiny, scratch):
-    t = SourceTables(spark, tiny)
-    files = sorted(r[0] for r in t.listen_log.select("src_file").distinct().collect())
-    landing = f"{scratch}/landing"
-
-    def land(names):
-        for name in names:
-            t.listen_log.where(F.col("src_file") == name).drop("src_file").coalesce(1).write.json(
-                f"{landing}/{name}.d"
-            )
-
-    glob = f"{landing}/log_data/*/*/*.json.d/*.json"
-    target, ckpt = f"{scratch}/songplays", f"{scratch}/ckpt"
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        land(files[: len(files) // 2])
-        refresh_plays(spark, glob, t.song_catalog, target, ckpt)
-        land(files[len(files) // 2 :])
-        out = refresh_plays(spark, glob, t.song_catalog, target, ckpt)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    expected = star.fact_songplays(t.listen_log.drop("src_file"), t.song_catalog)
-    _same_rows(out, expected.select(*out.columns))
-
-
-def test_salted_join_with_given_hot_keys(spark):
-    from dimlake.operators.joins import salted_join
-
-    left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), (None, 2)], "k string, v int")
-    right = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k string, w string")
-    hot = spark.createDataFrame([("a",)], "k string")
-    got = salted_join(left, right, ["k"], "left", salts=4, hot=hot)
-    plain = left.join(right, "k", "left")
-    _same_rows(got, plain.select(*got.columns))
-
-
 def test_stream_stopped_mid_run_resumes_exactly(spark, tiny, scratch):
     t = SourceTables(spark, tiny)
     landing = f"{scratch}/landing"
@@ -430,3 +411,62 @@ def test_csv_with_several_header_lines(spark, scratch):
     got = scan_csv(spark, path, TRIP, header_lines=3)
     assert sorted(r[0] for r in rows_of(got.select("trip_id"))) == [1, 2]
     assert got.schema == TRIP
+
+
+# --- reloads and odd input -------------------------------------------------
+
+_TRIP_HEADER = ",".join(TRIP.fieldNames()) + "\n"
+_TRIP_ROW = '1,2018-01-01 00:00:00.000000,2018-01-01 00:10:00.000000,7,600.00,1,"A St",2,"B,Subscriber,Male,1990\n'
+
+
+def _trip_file(scratch, month, text):
+    os.makedirs(f"{scratch}/trips/2018/{month}", exist_ok=True)
+    with open(f"{scratch}/trips/2018/{month}/trips.csv", "w", encoding="utf-8") as fh:
+        fh.write(_TRIP_HEADER + text)
+
+
+def test_quotes_are_text_and_a_failed_reload_keeps_the_table(spark, scratch):
+    _trip_file(scratch, 1, _TRIP_ROW)
+    rows = lambda: rows_of(spark.read.parquet(f"{scratch}/table").select("from_station_name", "to_station_name"))
+    replace_table(scan_csv(spark, f"{scratch}/trips/2018/1", TRIP), f"{scratch}/table")
+    assert rows() == [('"A St"', '"B')]
+    _trip_file(scratch, 2, _TRIP_ROW.replace("1990", "soon"))
+    with pytest.raises(Exception):
+        replace_table(scan_csv(spark, f"{scratch}/trips/2018/2", TRIP), f"{scratch}/table")
+    assert rows() == [('"A St"', '"B')]
+
+
+def test_a_month_without_rows_any_more_is_emptied(spark, scratch):
+    target = f"{scratch}/target"
+    for month in (1, 2):
+        _trip_file(scratch, month, _TRIP_ROW)
+    trip_loads.backfill_trip_months(spark, scratch, target, (2018, 1), (2018, 3))
+    _trip_file(scratch, 1, "")
+    trip_loads.backfill_trip_months(spark, scratch, target, (2018, 1), (2018, 3))
+    assert [r["load_month"] for r in spark.read.parquet(target).collect()] == [2]
+
+
+def test_a_month_without_plays_any_more_is_emptied(spark, tiny, scratch):
+    t = SourceTables(spark, tiny)
+    lake.backfill_play_months(spark, t.listen_log, t.song_catalog, scratch, (2018, 1), (2018, 2))
+    lake.backfill_play_months(spark, t.listen_log.where("page <> 'NextSong'"), t.song_catalog, scratch, (2018, 1), (2018, 1))
+    assert {r[0] for r in rows_of(lake.read_play_backfill(spark, scratch).select("load_month"))} == {2}
+
+
+def test_a_landed_line_is_one_object_and_nothing_else(spark):
+    values = ['\t{"ts": 1} \r', '{"ts": 2} xyz', '{"ts": 3}{"ts": 4}', '{"ts": 5},{"ts": 6}', '{"ts": 7}]', "[]", ""]
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "src_file string, line_no long, value string")
+    staged, rejected = parse_landed_lines(lines)
+    assert [r["ts"] for r in staged.collect()] == [1]
+    assert rejected.count() == 6
+
+
+def test_clock_text_and_averages(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:  # 02:30 does not exist there on that day
+        assert spark.range(1).select(time_of_day(F.lit(1520735400000))).first()[0] == "02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    rows = spark.sql("SELECT 'a' AS g, CAST(v AS DECIMAL(9,6)) AS m FROM VALUES (1), (1), (2) AS t(v)")
+    assert str(group_facts(rows, "m", "g").first()["average_m"]) == "1.333333"

@@ -27,11 +27,17 @@ def test_fact_broadcasts_small_catalog_and_prunes_the_log(spark, sf):
         assert unused not in scan
 
 
-def test_fact_without_broadcast_salts_hot_keys(spark, sf):
-    t = SourceTables(spark, sf)
-    plan = plan_of(star.fact_songplays(t.listen_log, t.song_catalog, broadcast_catalog=False))
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    assert "_salt" in plan and "Generate" in plan
+def test_enriched_plays_read_the_log_once_per_use(spark, sf):
+    """The catalog's size changes the joins, not how often tables are read."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    scans = []
+    try:
+        for threshold in (limit, "1k"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            scans.append(plan_of(listening.enrich_plays_report(spark, sf)).split("\n\n\n")[0].count("Scan parquet"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert scans[0] == scans[1] <= 5
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf):
