@@ -8,7 +8,7 @@ partial aggregation and no join ever sees raw trips twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimlake.operators.aggregates import count_values_by, counts_by, group_facts
@@ -62,14 +62,14 @@ def station_traffic(trips: DataFrame) -> DataFrame:
 
     A station renamed during the period has one row per name, each with the
     station's full counts.  Stations with only departures or only arrivals
-    are absent.  Three aggregates of the trips, joined on station id.
+    are absent.  Departures are added up over a station's few names, so trips
+    are read twice: once by origin and once by destination.
     """
     by_name = trips.groupBy("from_station_id", "from_station_name").agg(F.count(F.lit(1)).alias("_n"))
-    departures = by_name.groupBy("from_station_id").agg(F.sum("_n").alias("num_departures"))
+    departures = by_name.withColumn("num_departures", F.sum("_n").over(Window.partitionBy("from_station_id")))
     arrivals = trips.groupBy("to_station_id").agg(F.count(F.lit(1)).alias("num_arrivals"))
     return (
-        by_name.join(departures, "from_station_id")
-        .join(arrivals, F.col("from_station_id") == F.col("to_station_id"))
+        departures.join(arrivals, F.col("from_station_id") == F.col("to_station_id"))
         .select(
             F.col("from_station_id").alias("station_id"),
             F.col("from_station_name").alias("station_name"),

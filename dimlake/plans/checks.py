@@ -21,7 +21,8 @@ from dimlake.operators.quality import (
     reconcile_counts,
     reconcile_partitions,
 )
-from dimlake.plans import star
+from dimlake.plans import lake, star
+from dimlake.session import scratch_path
 from dimlake.sources.tables import ALL_TABLES, BIKE_STATIONS, BIKE_TRIPS, LISTEN_LOG, SONG_CATALOG, SourceTables
 
 
@@ -118,17 +119,31 @@ def log_month_slice_report(spark: SparkSession, root: str, year: int = 2018, mon
     return log_month_slice(SourceTables(spark, root).listen_log, year, month)
 
 
-# Listening level split of one page's events, a parameterised view query.
+# Plays and listeners of one month by subscription level, a parameterised query over the lake's views.
 PLAYS_BY_LEVEL_SQL = (
-    "SELECT level, count(*) AS events, count(DISTINCT userId) AS listeners "
-    "FROM listen_log WHERE page = :page GROUP BY level"
+    "SELECT level, count(*) AS plays, count(DISTINCT user_id) AS listeners "
+    "FROM songplays WHERE year = :year AND month = :month GROUP BY level"
 )
 
 
-def query_views_report(spark: SparkSession, root: str) -> DataFrame:
+def query_lake(spark: SparkSession, lake_root: str, sql: str, args: Mapping[str, object] | None = None) -> DataFrame:
+    """Run ``sql`` over the stored lake tables, each a view of its own name.
+
+    Conditions on year and month select partition folders of ``time`` and
+    ``songplays``; the others are never read.
+    """
+    tables = {name: lake.read_lake_table(spark, lake_root, name) for name in lake.LAKE_TABLES}
+    return query_views(spark, tables, sql, args)
+
+
+def query_views_report(spark: SparkSession, root: str, year: int = 2018, month: int = 1) -> DataFrame:
+    """Builds the lake in a fresh folder and asks it for one month's plays by level."""
     t = SourceTables(spark, root)
-    tables = {name: t.table(name) for name in (SONG_CATALOG, LISTEN_LOG, BIKE_TRIPS, BIKE_STATIONS)}
-    return query_views(spark, tables, PLAYS_BY_LEVEL_SQL, {"page": "NextSong"})
+    out = scratch_path(spark, "lake")
+    lake.build_lake(
+        spark, t.song_catalog, t.listen_log, out, partitioning={"songs": ("year",)}, stage_inputs=False
+    )
+    return query_lake(spark, out, PLAYS_BY_LEVEL_SQL, {"year": year, "month": month})
 
 
 # ---------------------------------------------------------------------------
@@ -166,4 +181,7 @@ FROM a FULL JOIN b ON a.year = b.year AND a.month = b.month
 
 LOG_MONTH_SLICE_SQL = "SELECT * FROM listen_log WHERE starts_with(src_file, 'log_data/2018/1/')"
 
-QUERY_VIEWS_SQL = PLAYS_BY_LEVEL_SQL.replace(":page", "'NextSong'")
+QUERY_VIEWS_SQL = f"""
+WITH songplays AS ({star.FACT_SONGPLAYS_SQL})
+{PLAYS_BY_LEVEL_SQL.replace(":year", "2018").replace(":month", "1")}
+"""

@@ -118,7 +118,7 @@ def build_lake(
 
 def lake_counts(spark: SparkSession, output_root: str, tables: Iterable[str] = LAKE_TABLES) -> DataFrame:
     """(table_name, row_count) of the written lake tables, read from storage."""
-    return table_counts(spark, output_root, tables)
+    return table_counts(spark, output_root, tables, LAKE_SCHEMAS)
 
 
 def read_lake_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ map-side partial aggregation before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.functions.keys import region_of
@@ -26,6 +26,8 @@ from dimlake.plans.star import (
     DIM_USERS_SQL,
     FACT_SONGPLAYS_SQL,
 )
+from dimlake.session import scratch_path
+from dimlake.sources.sinks import materialize
 from dimlake.sources.tables import SourceTables
 
 
@@ -164,7 +166,9 @@ def songs_in_all_regions(fact: DataFrame) -> DataFrame:
     """Songs whose matched plays cover every region seen among matched plays.
 
     Relational division as two aggregates: distinct regions per song, and
-    the one-row total, compared after a broadcast of that single row.
+    the one-row total, compared after a broadcast of that single row.  Both
+    read the distinct (song, region) pairs, which are stored once in the
+    checkpoint folder so that plays are matched only once.
     """
     pairs = (
         star.matched_plays(fact)
@@ -172,6 +176,7 @@ def songs_in_all_regions(fact: DataFrame) -> DataFrame:
         .where(F.col("region").isNotNull())
         .distinct()
     )
+    pairs = materialize(fact.sparkSession, pairs, scratch_path(fact.sparkSession, "song-regions"))
     per_song = pairs.groupBy("song_id").agg(F.count(F.lit(1)).alias("covered"))
     total = pairs.agg(F.count_distinct("region").alias("regions"))
     return (
@@ -298,46 +303,14 @@ def user_lookup_by_name(log: DataFrame, first_name: str, last_name: str, source:
     raise ValueError(f"unknown source {source!r}")
 
 
-# ---------------------------------------------------------------------------
-# Report parameters derived from the data, so that every report has rows to
-# show whatever tables it runs on.
-# ---------------------------------------------------------------------------
-
-
-def busiest_session(fact: DataFrame):
-    """(user_id, session_id) with the most matched plays; ties to the smaller ids."""
-    return (
-        star.matched_plays(fact)
-        .groupBy("session_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), "session_id", "user_id")
-        .first()
-    )
-
-
-def most_played_title(fact: DataFrame, songs_keyed: DataFrame) -> str:
-    top = (
-        star.matched_plays(fact)
-        .groupBy("song_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), "song_id")
-        .limit(1)
-    )
-    return top.join(songs_keyed, "song_id").select("title").first()["title"]
-
-
-def busiest_instant(fact: DataFrame) -> int:
-    return (
-        fact.groupBy("start_time")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), "start_time")
-        .first()["start_time"]
-    )
+def session_opening(fact: DataFrame, session_id: int) -> Row:
+    """start_time, song_id and user_id of a session's first matched play; NULLs if it has none.
 
-
-def first_listener_name(log: DataFrame) -> tuple[str, str]:
-    row = star.dim_users_latest(log).orderBy("user_id").select("first_name", "last_name").first()
-    return row["first_name"], row["last_name"]
+    The session filter reaches the log scan.
+    """
+    order = F.struct("start_time", "item_in_session", "song_id", "user_id")
+    plays = star.matched_plays(fact).where(F.col("session_id") == session_id)
+    return plays.agg(F.min(order).alias("_first")).select("_first.*").first()
 
 
 # ---------------------------------------------------------------------------
@@ -363,34 +336,32 @@ def artist_plays_extremes_report(spark: SparkSession, root: str) -> DataFrame:
     return artist_plays_extremes(plays_by_artist_report(spark, root))
 
 
-def session_tracks_report(spark: SparkSession, root: str) -> DataFrame:
+def session_tracks_report(spark: SparkSession, root: str, session_id: int = 100) -> DataFrame:
     t = SourceTables(spark, root)
-    fact = _fact(t)
-    session = busiest_session(fact)
-    return session_tracks(
-        fact, star.dim_songs(t.song_catalog), star.dim_artists(t.song_catalog), session["session_id"]
-    )
+    return session_tracks(_fact(t), star.dim_songs(t.song_catalog), star.dim_artists(t.song_catalog), session_id)
 
 
-def user_session_playlist_report(spark: SparkSession, root: str) -> DataFrame:
+def user_session_playlist_report(spark: SparkSession, root: str, session_id: int = 100) -> DataFrame:
+    """The playlist of the listener whose session it is."""
     t = SourceTables(spark, root)
     fact = _fact(t)
-    session = busiest_session(fact)
     return user_session_playlist(
         fact,
         star.dim_songs_keyed(t.song_catalog),
         star.dim_artists_keyed(t.song_catalog),
         star.dim_users_latest(t.listen_log),
-        session["user_id"],
-        session["session_id"],
+        session_opening(fact, session_id)["user_id"],
+        session_id,
     )
 
 
-def song_listeners_report(spark: SparkSession, root: str) -> DataFrame:
+def song_listeners_report(spark: SparkSession, root: str, session_id: int = 100) -> DataFrame:
+    """Everyone who played a song with the title that opened the session."""
     t = SourceTables(spark, root)
     fact = _fact(t)
     songs_keyed = star.dim_songs_keyed(t.song_catalog)
-    title = most_played_title(fact, songs_keyed)
+    opening = songs_keyed.where(F.col("song_id") == F.lit(session_opening(fact, session_id)["song_id"]))
+    title = opening.agg(F.min("title")).first()[0]
     return song_listeners(fact, songs_keyed, star.dim_users_latest(t.listen_log), title)
 
 
@@ -446,15 +417,18 @@ def plays_in_catalog_report(spark: SparkSession, root: str) -> DataFrame:
     return plays_in_catalog(_fact(t), t.song_catalog)
 
 
-def lookup_play_by_time_report(spark: SparkSession, root: str) -> DataFrame:
+def lookup_play_by_time_report(spark: SparkSession, root: str, session_id: int = 100) -> DataFrame:
+    """All plays at the instant at which the session's first matched play began."""
     fact = _fact(SourceTables(spark, root))
-    return lookup_play_by_time(fact, busiest_instant(fact))
+    return lookup_play_by_time(fact, session_opening(fact, session_id)["start_time"])
 
 
-def user_lookup_by_name_report(spark: SparkSession, root: str) -> DataFrame:
+def user_lookup_by_name_report(spark: SparkSession, root: str, session_id: int = 100) -> DataFrame:
+    """User ids that share the name of the session's listener."""
     log = SourceTables(spark, root).listen_log
-    first, last = first_listener_name(log)
-    return user_lookup_by_name(log, first, last, "dimension")
+    plays = star.play_events(log).where(F.col("sessionId") == session_id)
+    name = plays.agg(F.min("firstName").alias("first"), F.min("lastName").alias("last")).first()
+    return user_lookup_by_name(log, name["first"], name["last"], "dimension")
 
 
 # ---------------------------------------------------------------------------
@@ -482,13 +456,13 @@ SELECT artist_id, artist_name, plays,
 FROM p, b
 """
 
-_BUSIEST_SESSION = """
-pick AS (SELECT session_id, user_id FROM matched GROUP BY session_id, user_id
-         ORDER BY count(*) DESC, session_id, user_id LIMIT 1)
+_SESSION_OPENING = """
+pick AS (SELECT session_id, user_id, song_id, start_time FROM matched WHERE session_id = 100
+         ORDER BY start_time, item_in_session, song_id, user_id LIMIT 1)
 """
 
 SESSION_TRACKS_SQL = f"""
-WITH {_MATCHED}, songs AS ({DIM_SONGS_SQL}), artists AS ({DIM_ARTISTS_SQL}), {_BUSIEST_SESSION}
+WITH {_MATCHED}, songs AS ({DIM_SONGS_SQL}), artists AS ({DIM_ARTISTS_SQL}), {_SESSION_OPENING}
 SELECT m.item_in_session, a.artist_name, s.title, s.duration
 FROM matched m
 JOIN pick ON pick.session_id = m.session_id
@@ -498,7 +472,7 @@ JOIN artists a ON a.artist_id = m.artist_id
 
 USER_SESSION_PLAYLIST_SQL = f"""
 WITH {_MATCHED}, songs AS ({DIM_SONGS_KEYED_SQL}), artists AS ({DIM_ARTISTS_KEYED_SQL}),
-users AS ({DIM_USERS_LATEST_SQL}), {_BUSIEST_SESSION}
+users AS ({DIM_USERS_LATEST_SQL}), {_SESSION_OPENING}
 SELECT m.item_in_session, a.name AS artist_name, s.title, s.duration, u.first_name, u.last_name
 FROM matched m
 JOIN pick ON pick.session_id = m.session_id AND pick.user_id = m.user_id
@@ -509,8 +483,8 @@ LEFT JOIN users u ON u.user_id = TRY_CAST(m.user_id AS INTEGER)
 
 SONG_LISTENERS_SQL = f"""
 WITH {_MATCHED}, songs AS ({DIM_SONGS_KEYED_SQL}), users AS ({DIM_USERS_LATEST_SQL}),
-top AS (SELECT song_id FROM matched GROUP BY song_id ORDER BY count(*) DESC, song_id LIMIT 1),
-wanted AS (SELECT s.title FROM top JOIN songs s ON s.song_id = top.song_id),
+{_SESSION_OPENING},
+wanted AS (SELECT s.title FROM pick JOIN songs s ON s.song_id = pick.song_id),
 listeners AS (
   SELECT DISTINCT TRY_CAST(m.user_id AS INTEGER) AS user_id
   FROM matched m JOIN songs s ON s.song_id = m.song_id JOIN wanted w ON w.title = s.title
@@ -602,13 +576,13 @@ SELECT * FROM ({FACT_SONGPLAYS_SQL}) WHERE song_id IN (SELECT song_id FROM song_
 """
 
 LOOKUP_PLAY_BY_TIME_SQL = f"""
-WITH fact AS ({FACT_SONGPLAYS_SQL}),
-pick AS (SELECT start_time FROM fact GROUP BY start_time ORDER BY count(*) DESC, start_time LIMIT 1)
+WITH {_MATCHED}, {_SESSION_OPENING}
 SELECT fact.* FROM fact JOIN pick ON pick.start_time = fact.start_time
 """
 
 USER_LOOKUP_BY_NAME_SQL = f"""
 WITH users AS ({DIM_USERS_SQL}),
-pick AS (SELECT first_name, last_name FROM ({DIM_USERS_LATEST_SQL}) ORDER BY user_id LIMIT 1)
+pick AS (SELECT min(firstName) AS first_name, min(lastName) AS last_name
+         FROM listen_log WHERE page = 'NextSong' AND sessionId = 100)
 SELECT u.user_id FROM users u JOIN pick ON pick.first_name = u.first_name AND pick.last_name = u.last_name
 """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from dimlake.functions.keys import play_id
+from dimlake.functions.timeparts import epoch_to_timestamp
 from dimlake.operators.aggregates import pick_latest
 from dimlake.operators.loads import conform
 from dimlake.operators.quality import check_null_keys, enforce
@@ -25,13 +26,8 @@ from dimlake.schemas import (
     LOG_EVENT,
     SONG_RECORD,
     STAGING_EVENT,
-    WAREHOUSE_ARTIST,
-    WAREHOUSE_SONG,
     WAREHOUSE_SONGPLAY,
     WAREHOUSE_TABLES,
-    WAREHOUSE_USER,
-    TIME,
-    spec,
 )
 from dimlake.session import ScratchFolder, scratch_path
 from dimlake.sources.landing import (
@@ -119,7 +115,7 @@ def warehouse_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> Da
     matched = star.match_catalog(plays, staged_songs)
     return matched.select(
         play_id("ts", "userId", "sessionId", "itemInSession", "song_id").alias("playid"),
-        F.timestamp_millis("ts").alias("start_time"),
+        epoch_to_timestamp("ts").alias("start_time"),
         F.col("_userid").alias("userid"),
         "level",
         F.col("song_id").alias("songid"),
@@ -186,25 +182,20 @@ def build_warehouse_from_files(
     return build_warehouse(spark, log, catalog, warehouse)
 
 
-def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    schemas = {
-        "songplays": WAREHOUSE_SONGPLAY,
-        "users": WAREHOUSE_USER,
-        "songs": WAREHOUSE_SONG,
-        "artists": WAREHOUSE_ARTIST,
-        "time": TIME,
-    }
-    schema = schemas.get(name) or spec(name).schema
-    return read_back(spark, f"{warehouse}/{name}", schema)
-
-
 def stage_log_lines(
-    spark: SparkSession, lines: DataFrame, staging: str, quarantine: str, *, by_path: bool = False
+    spark: SparkSession,
+    lines: DataFrame,
+    staging: str,
+    quarantine: str,
+    *,
+    by_path: bool = False,
+    schema: StructType = LOG_EVENT,
 ) -> DataFrame:
     """Load landed raw lines into a typed staging table; quarantine the rest.
 
     Both tables are emptied first.  Valid lines take columns by key name, or
     with ``by_path`` the warehouse staging columns through one JSON path each.
+    ``schema`` declares the records on the lines, for example ``SONG_RECORD``.
     Lines are parsed and classified once into the shared checkpoint folder,
     and both tables are cut from that one copy, so every line lands in
     exactly one of them.  Returns the staging rows read back.
@@ -213,8 +204,8 @@ def stage_log_lines(
         classified = classify_landed_lines_by_path(lines)
         columns = [c for c, _, _ in WAREHOUSE_PATHS]
     else:
-        classified = classify_landed_lines(lines)
-        columns = LOG_EVENT.fieldNames()
+        classified = classify_landed_lines(lines, schema=schema)
+        columns = schema.fieldNames()
     with ScratchFolder(spark, "landing-classified") as work:
         replace_table(classified, work)
         rows, rejected = split_landed_lines(spark.read.parquet(work), columns)

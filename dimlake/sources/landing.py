@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructType,
 )
 
 from dimlake.operators.loads import strip_space
@@ -53,13 +54,15 @@ def classify_landed_lines(
     paths: Sequence[tuple[str, str, DataType]] | None = None,
     *,
     text_to_int: Sequence[str] = (),
+    schema: StructType = LOG_EVENT,
 ) -> DataFrame:
     """Landed lines with their parsed columns and a validity flag ``_ok``.
 
     ``lines`` has src_file, line_no and value.  ``paths`` lists (column, JSON
-    key, type) triples; by default every log-event column takes the key of
-    its own name and type.  The kind of each key's value is checked against
-    the event field's declared type; the value is then converted to the
+    key, type) triples; by default every column of ``schema`` takes the key of
+    its own name and type.  ``schema`` declares the records on the lines: log
+    events, or for example song records.  The kind of each key's value is
+    checked against the field's declared type; the value is then converted to the
     column's type, and a value that does not fit also makes the line
     invalid.  Columns in ``text_to_int`` take a JSON string holding digits
     (blank gives NULL) and convert it to int.
@@ -67,9 +70,9 @@ def classify_landed_lines(
     Work is staged so that each line is parsed once and each key looked up
     once; later steps read those results instead of repeating them.
     """
-    source_types = {f.name: f.dataType for f in LOG_EVENT.fields}
+    source_types = {f.name: f.dataType for f in schema.fields}
     if paths is None:
-        paths = [(f.name, f.name, f.dataType) for f in LOG_EVENT.fields]
+        paths = [(f.name, f.name, f.dataType) for f in schema.fields]
     keep = ["src_file", "line_no", "value"]
 
     text = strip_space("value")
@@ -123,11 +126,12 @@ def parse_landed_lines(
     paths: Sequence[tuple[str, str, DataType]] | None = None,
     *,
     text_to_int: Sequence[str] = (),
+    schema: StructType = LOG_EVENT,
 ) -> tuple[DataFrame, DataFrame]:
     """Split landed lines into (staging rows, quarantined lines)."""
     if paths is None:
-        paths = [(f.name, f.name, f.dataType) for f in LOG_EVENT.fields]
-    classified = classify_landed_lines(lines, paths, text_to_int=text_to_int)
+        paths = [(f.name, f.name, f.dataType) for f in schema.fields]
+    classified = classify_landed_lines(lines, paths, text_to_int=text_to_int, schema=schema)
     return split_landed_lines(classified, [c for c, _, _ in paths])
 
 
@@ -163,11 +167,6 @@ WAREHOUSE_PATHS: list[tuple[str, str, DataType]] = [
 ]
 
 
-def parse_landed_lines_by_path(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """As ``parse_landed_lines``, into the warehouse staging columns, one JSON path each."""
-    return parse_landed_lines(lines, WAREHOUSE_PATHS, text_to_int=WAREHOUSE_TEXT_INTS)
-
-
 def classify_landed_lines_by_path(lines: DataFrame) -> DataFrame:
     return classify_landed_lines(lines, WAREHOUSE_PATHS, text_to_int=WAREHOUSE_TEXT_INTS)
 

@@ -15,7 +15,7 @@ partition layout:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -126,10 +126,17 @@ def materialize(
     return read_back(spark, path, schema if schema is not None else df.schema)
 
 
-def table_counts(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
-    """(table_name, row_count) of tables stored under ``root``, read from storage."""
+def table_counts(
+    spark: SparkSession, root: str, names: Iterable[str], schemas: Mapping[str, StructType] | None = None
+) -> DataFrame:
+    """(table_name, row_count) of tables stored under ``root``, read from storage.
+
+    An empty partitioned table has no file to tell its schema, so it counts
+    as 0 only if ``schemas`` declares it.
+    """
+    schemas = schemas or {}
     frames = [
-        spark.read.parquet(f"{root}/{name}")
+        read_back(spark, f"{root}/{name}", schemas.get(name))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in names

@@ -10,9 +10,9 @@ writing no row twice and losing none.
 A play whose catalog record arrives later stays unmatched; a full batch
 reload of the fact revises it.
 
-The catalog is broadcast when its measured size allows.  Otherwise the join
-shuffles, and the songs that dominated the plays written so far are salted,
-since a stream cannot count its own future rows.
+The catalog is broadcast when its measured size allows; otherwise the join
+shuffles.  A stream is planned before it sees data, so adaptive execution
+cannot choose for it.
 """
 
 from __future__ import annotations

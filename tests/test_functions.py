@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dimlake.functions import region_of, season_of
+from dimlake.functions import epoch_to_date, region_of, season_of
 from dimlake.functions.timeparts import hour_block
 from dimlake.plans import listening as L
 from dimlake.plans import star
@@ -30,6 +30,11 @@ def test_seasons_and_hour_blocks(spark):
     assert [blocks[h] for h in (0, 5, 6, 11, 12, 17, 18, 23)] == [0, 0, 1, 1, 2, 2, 3, 3]
 
 
+def test_dates_are_those_of_utc(spark):
+    days = spark.range(1).select(epoch_to_date(F.lit(1514764799999)), epoch_to_date(F.lit(1514764800000))).first()
+    assert [str(d) for d in days] == ["2017-12-31", "2018-01-01"]
+
+
 def test_plays_by_artist_for_one_month(spark, sf):
     t = SourceTables(spark, sf)
     fact = star.fact_songplays(t.listen_log, t.song_catalog)
@@ -56,7 +61,7 @@ def test_plays_by_song_for_one_year(spark, sf):
 def test_session_tracks_at_one_item(spark, sf):
     t = SourceTables(spark, sf)
     fact = star.fact_songplays(t.listen_log, t.song_catalog)
-    session = L.busiest_session(fact)["session_id"]
+    session = 100
     songs, artists = star.dim_songs(t.song_catalog), star.dim_artists(t.song_catalog)
     whole = L.session_tracks(fact, songs, artists, session)
     first_item = whole.agg(F.min("item_in_session")).first()[0]

@@ -40,6 +40,12 @@ def test_enriched_plays_read_the_log_once_per_use(spark, sf):
     assert scans[0] == scans[1] <= 5
 
 
+def test_large_tables_are_scanned_once_per_use(spark, sf):
+    assert plan_of(bikeshare.station_traffic_report(spark, sf)).split("\n\n\n")[0].count("Scan parquet") == 2
+    regions = plan_of(listening.songs_in_all_regions_report(spark, sf))
+    assert "listen_log" not in regions and "song-regions" in regions
+
+
 def test_top_k_limits_before_the_shuffle(spark, sf):
     plan = plan_of(listening.user_favorites_report(spark, sf))
     assert plan.count("WindowGroupLimit") >= 2
@@ -53,7 +59,6 @@ def test_top_k_limits_before_the_shuffle(spark, sf):
         star.dim_artists_keyed_report,
         listening.top_artist_per_month_report,
         listening.top_song_per_year_report,
-        bikeshare.station_traffic_report,
     ],
 )
 def test_keyed_picks_use_aggregates_not_windows(spark, sf, report):
