@@ -24,6 +24,7 @@ from dimlake.sources.tables import read_table
 # seek table and ends with its own magic number.
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ID = re.compile(rb"<urn:page:(-?\d*)>")
+_FRAMES_PER_TASK = 64
 _INDEX = "page_id long, bundle string, frame int, offset long"
 
 
@@ -187,6 +188,8 @@ def read_bundles(index: DataFrame, folder: str, with_payload: bool = False) -> D
 
     Any part of an index will do: only the frames that hold its records are
     read.  ``with_payload`` adds url and payload, which is null for revisits.
+    Tasks are cut by the number of frames, since the index says little about
+    how much there is to read.
     """
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     columns = [c.split()[0] for c in schema.split(", ")] + ["url", "payload"] * with_payload
@@ -205,7 +208,8 @@ def read_bundles(index: DataFrame, folder: str, with_payload: bool = False) -> D
                     rows.append((r.page_id, r.size, r.digest, kind, r.refers_to, r.url, r.payload)[: len(columns)])
                 yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list("offset").alias("offsets"))
+    tasks = -(-index.select("bundle", "frame").distinct().count() // _FRAMES_PER_TASK) or 1
+    frames = index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame").agg(F.collect_list("offset").alias("offsets"))
     return frames.mapInPandas(read, schema + ", url string, payload binary" * with_payload)
 
 
