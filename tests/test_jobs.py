@@ -336,6 +336,10 @@ def test_query_views_binds_parameters(spark, sf):
     assert df.first()["n"] == t.listen_log.where(F.col("page") == "Home").count()
 
 
+def test_month_of_the_stored_lake_matches_sql(spark, tiny):
+    assert_matches_sql(checks.query_views_report(spark, tiny), tiny, checks.QUERY_VIEWS_SQL)
+
+
 def test_file_manifest_sizes(spark, scratch):
     os.makedirs(f"{scratch}/log_data/2018/1")
     with open(f"{scratch}/log_data/2018/1/a.json", "w", encoding="utf-8") as fh:
