@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dimlake.llm.common import documents
 
 UNKNOWN = "unknown"
+ALIKE = 0.6  # similarity from which a paragraph counts as a notice
 
 # Notices by which works declare their licence, by family.
 NOTICES = {
@@ -83,6 +84,17 @@ def _pairs(words: list[str]) -> set[tuple[str, ...]]:
     return set(zip(words, words[1:])) or {tuple(words)}
 
 
+def _similarity(templates: list[set[tuple[str, ...]]], words: list[str]) -> float:
+    if len(words) < 2:
+        return 0.0
+    pairs = _pairs(words)
+    return max(max(len(pairs & t) / len(t), len(pairs & t) / len(pairs) if len(pairs) > 4 else 0) for t in templates)
+
+
+def _resembles(templates: dict[str, list[set[tuple[str, ...]]]], words: list[str]) -> bool:
+    return any(_similarity(t, words) >= ALIKE for t in templates.values())
+
+
 @dataclass
 class LicenseClassifier:
     """Logistic regression on the words and word pairs of a paragraph, with an unknown class."""
@@ -98,21 +110,23 @@ class LicenseClassifier:
     def fit(cls, others: list[str], common: float = 0.002, copies: int = 60, seed: int = 7) -> LicenseClassifier:
         """Learns the notices, varied at random, against ``others``: paragraphs of ordinary text.
 
-        Words found in more than ``common`` of the others tell nothing on
-        their own: a feature holds at least one other word of a notice.  The
+        Others that resemble a notice are passed over, so a notice stays one
+        however many texts carry it.  Words found in more than ``common`` of
+        the rest tell nothing on their own: a feature holds at least one other
+        word of a notice.  The
         acceptance threshold lies above every third other paragraph, which
         training leaves out, and is a half at least.
         """
         rng = np.random.default_rng(seed)
-        split = [_words(o) for o in others]
+        templates = {f: [_pairs(_words(n)) for n in texts] for f, texts in NOTICES.items()}
+        split = [words for o in others if not _resembles(templates, words := _words(o))]
         seen = Counter(w for words in split for w in set(words))
         notices = [(family, _words(n)) for family, texts in NOTICES.items() for n in texts]
-        usual = {w for w, n in seen.items() if n > common * len(others) + 3} | set("the of and to in or this is by".split())
+        usual = {w for w, n in seen.items() if n > common * len(split) + 3} | set("the of and to in or this is by".split())
         telling = frozenset(w for _, words in notices for w in words) - usual
         grams = {g for _, words in notices for g in [*zip(words), *zip(words, words[1:])] if not telling.isdisjoint(g)}
         features = {g: i for i, g in enumerate(sorted(grams))}
         families = [*NOTICES, UNKNOWN]
-        templates = {f: [_pairs(_words(n)) for n in texts] for f, texts in NOTICES.items()}
         model = cls(families, features, telling, np.zeros((len(features) + 1, len(families))), templates)
 
         rows, truth = [], []
@@ -130,17 +144,12 @@ class LicenseClassifier:
             truth.append(len(families) - 1)
         held = split[::3]
         for words in [w for i, w in enumerate(split) if i % 3 and not telling.isdisjoint(w)][:2000]:
-            if not any(model.similarity(f, words) >= 0.6 for f in NOTICES):
-                rows.append(model._vector(words))
-                truth.append(len(families) - 1)
+            rows.append(model._vector(words))
+            truth.append(len(families) - 1)
         x, y = np.array(rows), np.eye(len(families))[truth]
         for _ in range(400):
             model.weights += 4 * (x.T @ (y - model._softmax(x @ model.weights)) / len(x) - 1e-5 * model.weights)
-        scores = [
-            model.score(words)[1]
-            for words in held
-            if not telling.isdisjoint(words) and not any(model.similarity(f, words) >= 0.6 for f in NOTICES)
-        ]
+        scores = [model.score(words)[1] for words in held if not telling.isdisjoint(words)]
         model.threshold = min(max([0.5, *(s + 0.01 for s in scores)]), 0.95)
         return model
 
@@ -164,12 +173,7 @@ class LicenseClassifier:
 
     def similarity(self, family: str, words: list[str]) -> float:
         """How much of a notice of the family the paragraph holds, or the notice of the paragraph."""
-        if len(words) < 2:
-            return 0.0
-        pairs = _pairs(words)
-        return max(
-            max(len(pairs & t) / len(t), len(pairs & t) / len(pairs) if len(pairs) > 4 else 0) for t in self.templates[family]
-        )
+        return _similarity(self.templates[family], words)
 
     def scan(self, text: str | None) -> list[tuple[int, str, float, float]]:
         """(line, family, score, similarity) of every paragraph that is a licence notice."""
@@ -181,7 +185,7 @@ class LicenseClassifier:
             if self.telling.isdisjoint(words):
                 continue
             family, chance = self.score(words)
-            if chance >= self.threshold and (alike := self.similarity(family, words)) >= 0.6:
+            if chance >= self.threshold and (alike := self.similarity(family, words)) >= ALIKE:
                 found.append((number, family, chance, alike))
         return found
 

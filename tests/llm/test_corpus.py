@@ -100,6 +100,14 @@ def test_license_notices_are_found_and_confirmed(spark, odd_docs, no_docs):
     assert find_licenses(odd_docs).count() == find_licenses(no_docs).count() == 0
 
 
+def test_a_notice_that_many_documents_carry_is_found_in_each(spark):
+    # Made-up prose for the test.
+    lines = [f"The {i % 37}th boat left harbour{i % 41} with crates of fruit{i % 53} aboard." for i in range(600)]
+    texts = [(i, line + "\nReleased under the MIT License." * (i % 3 == 0)) for i, line in enumerate(lines)]
+    found = find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["family"]) for r in found) == [(i, 1, "mit") for i in range(0, 600, 3)]
+
+
 def test_questions_with_new_numbers_leak(spark, odd_docs, no_docs):
     ask = "{} has {} apples and buys {} of pears while the farmer sells {} plums near the old mill to {} today"
     items = spark.createDataFrame([(1, ask.format("Tom", 5, "3 kg", 5, "Tom")), (2, None), (3, "too short")], "item_id long, text string")
