@@ -29,14 +29,27 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, rf"[^{_WORD}]+"), "")
 
 
-def template_words(text: Column) -> Column:
+def _measured(text: Column) -> Column:
+    """``text`` with placeholders for numbers and their units."""
+    numbers = F.regexp_replace(_prepared(text), r"\b\d[\d_]*\b", NUMBER)
+    return F.regexp_replace(numbers, rf"{NUMBER} (?:{UNITS})(?![{_WORD}])", f"{NUMBER} {UNIT}")
+
+
+def _inner_names(text: Column) -> Column:
+    return F.regexp_replace(text, r" (?<![.!?:\n] )\p{Lu}\p{Ll}+", f" {NAME}")
+
+
+def _all_names(text: Column) -> Column:
+    return F.regexp_replace(text, rf"(?<![{_WORD}])\p{{Lu}}\p{{Ll}}+", NAME)
+
+
+def template_words(text: Column, names=_inner_names) -> Column:
     """Words in lower case with placeholders for numbers, their units, and names.
 
-    A name is a capitalised word in the middle of a sentence.
+    A name is a capitalised word in the middle of a sentence, or, with
+    ``_all_names``, any capitalised word.
     """
-    numbers = F.regexp_replace(_prepared(text), r"\b\d[\d_]*\b", NUMBER)
-    units = F.regexp_replace(numbers, rf"{NUMBER} (?:{UNITS})(?![{_WORD}])", f"{NUMBER} {UNIT}")
-    return _words(F.lower(F.regexp_replace(units, r" (?<![.!?:\n] )\p{Lu}\p{Ll}+", f" {NAME}")))
+    return _words(F.lower(names(_measured(text))))
 
 
 def _let(value: Column, use) -> Column:
@@ -44,6 +57,14 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def readings(text: Column) -> Column:
+    """The different templates of ``text``: names inside sentences, names at their start as well, and no names."""
+    return _let(
+        _measured(text),
+        lambda t: F.array_distinct(F.array(*[_words(F.lower(x)) for x in (_inner_names(t), _all_names(t), t)])),
+    )
+
+
 def window_hashes(words: Column, size: int) -> Column:
     """A hash of every ``size`` consecutive ``words``."""
 
@@ -55,24 +76,37 @@ def window_hashes(words: Column, size: int) -> Column:
 
 
 def item_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """(item, at, hash): windows of every benchmark text that have three words or more besides placeholders.
+    """(item, at, hash, opening): windows of every benchmark text that have three words or more besides placeholders.
 
-    Windows over a text's first word are also listed as if it were a name,
-    which is how it reads in the middle of a sentence.
+    A window is listed in each of its readings.  A text's first word is also
+    read as a name on its own, as in the middle of a sentence.  ``opening``
+    marks hashes that only arise when words that open a sentence are names;
+    these have two words or more besides placeholders.
     """
     texts = benchmark.select(F.col(id_col).alias("item"), F.col(text_col).alias("text"))
     inside = template_words(F.concat(F.lit("a "), F.col("text")))
-    readings = texts.select("item", template_words(F.col("text")).alias("words")).union(
-        texts.select("item", F.slice(inside, 2, F.greatest(F.size(inside) - 1, F.lit(0))))
+    forms = texts.select(
+        "item",
+        F.array(
+            template_words(F.col("text")),
+            F.slice(inside, 2, F.greatest(F.size(inside) - 1, F.lit(0))),
+            template_words(F.col("text"), lambda t: t),
+            template_words(F.col("text"), _all_names),
+        ).alias("forms"),
     )
-    words = F.slice("words", F.col("at") + 1, size)
-    literal = F.filter(words, lambda w: ~w.isin(NUMBER, UNIT, NAME))
+    literal = F.filter(F.slice("words", F.col("at") + 1, size), lambda w: ~w.isin(NUMBER, UNIT, NAME))
+    windows = (
+        forms.select("item", F.posexplode("forms").alias("form", "words"))
+        .withColumn("hashes", window_hashes(F.col("words"), size))
+        .select("item", "form", "words", F.posexplode("hashes").alias("at", "hash"))
+        .select("item", "form", "at", "hash", F.size(literal).alias("literal"))
+    )
+    telling = windows.where((F.col("form") < 2) & (F.col("literal") >= min(3, size))).select("item", "at").distinct()
     return (
-        readings.withColumn("hashes", window_hashes(F.col("words"), size))
-        .select("item", "words", F.posexplode("hashes").alias("at", "hash"))
-        .where(F.size(literal) >= min(3, size))
-        .select("item", "at", "hash")
-        .distinct()
+        windows.where(F.col("literal") >= min(2, size))
+        .join(telling, ["item", "at"])
+        .groupBy("item", "at", "hash")
+        .agg((F.min("form") == 3).alias("opening"))
     )
 
 
@@ -90,8 +124,10 @@ def find_leaks(
     """(doc_id, item_id, similarity) for every benchmark text that a document holds.
 
     Both sides are turned into templates: lower-case words with placeholders
-    for numbers, units and names.  ``similarity`` is the share of the item's
-    windows of ``words`` template words that the document has.  Where values
+    for numbers, units and names.  A capitalised word may be a name or not, so
+    each text has several readings.  ``similarity`` is the share of the item's
+    windows of ``words`` template words that the document has in any reading.
+    Where values
     behind placeholders differ, the passage counts only if each value of the
     item became one value throughout, as in a question asked with new numbers.
 
@@ -105,8 +141,10 @@ def find_leaks(
     )
     sizes = windows.groupBy("item").agg(F.countDistinct("at").alias("windows"))
     blocks = max(1, -(-windows.count() // block))
-    hashed = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc"), F.posexplode(window_hashes(template_words(F.col(text_col)), words)).alias("place", "hash")
+    hashed = (
+        docs.where(F.col(id_col).isNotNull())
+        .select(F.col(id_col).alias("doc"), F.explode(readings(F.col(text_col))).alias("words"))
+        .select("doc", F.posexplode(window_hashes(F.col("words"), words)).alias("place", "hash"))
     )
     parts = [
         hashed.join(F.broadcast(windows.where(F.pmod("hash", F.lit(blocks)) == n)), "hash") for n in range(blocks)
@@ -114,7 +152,7 @@ def find_leaks(
     runs = stored(
         reduce(DataFrame.union, parts)
         .groupBy("doc", "item", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("at").alias("at")),
+        .agg(F.collect_set("at").alias("at"), F.collect_set(F.when(~F.col("opening"), F.col("at"))).alias("plain")),
         "template-matches",
     )
 
@@ -139,34 +177,50 @@ def consistent(
     runs: DataFrame, docs: DataFrame, benchmark: DataFrame,
     id_col: str, text_col: str, item_col: str, item_text_col: str, words: int,
 ) -> DataFrame:
-    """The ``runs`` in which equal values of the item stand for equal values of the document."""
-    raw = _words(_prepared(F.col("text")))
-    template = template_words(F.col("text"))
-    slots = F.filter(
-        F.zip_with(F.sequence(F.lit(0), F.size(raw) - 1), F.arrays_zip(raw.alias("w"), template.alias("t")),
-                   lambda i, w: F.struct(i.alias("at"), w["w"].alias("value"), w["t"].alias("kind"))),
-        lambda s: s["kind"].isin(NUMBER, UNIT, NAME),
+    """The ``runs`` in which equal values of the item stand for equal values of the document.
+
+    Words that open a sentence count as values too.  Where only they differ,
+    a run keeps the windows that match without taking them for names.
+    """
+    raw = _words(F.lower(_prepared(F.col("text"))))
+    kinds = F.arrays_zip(
+        raw.alias("w"), template_words(F.col("text")).alias("t"), template_words(F.col("text"), _all_names).alias("o")
     )
-    items = (
-        benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-        .select("item", slots.alias("slots"))
-        .where(F.size("slots") > 0)
+    slots = F.filter(
+        F.transform(kinds, lambda w, i: F.struct(
+            i.alias("at"), w["w"].alias("value"), w["t"].isin(NUMBER, UNIT, NAME).alias("inner"), (w["o"] == NAME).alias("name"))),
+        lambda s: s["inner"] | s["name"],
     )
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).select("item", slots.alias("slots"))
+
+    def within(at: str, slot: Column) -> Column:
+        return (slot["at"] >= F.array_min(at)) & (slot["at"] < F.array_max(at) + words)
+
     found = stored(
         runs.join(items, "item").select(
-            "doc", "item", "shift",
-            F.filter("slots", lambda s: (s["at"] >= F.array_min("at")) & (s["at"] < F.array_max("at") + words)).alias("slots"),
-        ).where(F.size("slots") > 0),
+            "doc", "item", "shift", "at", "plain", F.filter("slots", lambda s: within("at", s)).alias("slots")
+        ),
         "slots",
     )
-    values = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(found, "doc").select(
-        "doc", "item", "shift",
-        F.transform("slots", lambda s: F.struct(s["value"].alias("a"), F.get(raw, s["at"] + F.col("shift")).alias("b"))).alias("pairs"),
+    values = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(
+        found.where(F.size("slots") > 0), "doc"
+    ).select(
+        "doc", "item", "shift", "at", "plain",
+        _let(raw, lambda r: F.transform("slots", lambda s: F.struct(
+            s["value"].alias("a"), F.get(r, s["at"] + F.col("shift")).alias("b"), (s["inner"] & within("plain", s)).alias("inner")
+        ))).alias("pairs"),
     )
-    broken = values.where(
-        F.size(F.array_distinct("pairs")) > F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"])))
+
+    def equal(pairs: Column) -> Column:
+        both = F.transform(pairs, lambda p: F.struct(p["a"], p["b"]))
+        return F.size(F.array_distinct(both)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"])))
+
+    kept = F.when(equal(F.col("pairs")), F.col("at")).when(equal(F.filter("pairs", lambda p: p["inner"])), F.col("plain"))
+    return (
+        values.select("doc", "item", "shift", kept.alias("at"))
+        .where(F.size("at") > 0)
+        .union(found.where(F.size("slots") == 0).select("doc", "item", "shift", "at"))
     )
-    return runs.join(broken.select("doc", "item", "shift").distinct(), ["doc", "item", "shift"], "left_anti")
 
 
 def leaks_report(spark: SparkSession, root: str) -> DataFrame:

@@ -126,6 +126,21 @@ def test_questions_with_new_numbers_leak(spark, odd_docs, no_docs):
     assert find_leaks(odd_docs, items.where("false")).count() == 0
 
 
+def test_questions_with_names_at_sentence_starts_leak(spark):
+    # Made-up questions for the test.
+    ask = "{0} has 5 apples. {0} gives 2 of them to {1}. How many apples does {0} have now?"
+    items = spark.createDataFrame([(1, ask.format("Tom", "Anna"))], "item_id long, text string")
+    docs = [
+        (1, ask.format("Ben", "Mia")),
+        (2, "Solve this: " + ask.format("Tom", "Anna").lower()),
+        (3, ask.format("Tom", "Anna").upper()),
+        (4, "Ben has 5 apples. Jim gives 2 of them to Mia. How many apples does Bob have now?"),
+        (5, "Ben has apples. How many apples does Mia have now?"),
+    ]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {r["doc_id"]: r["similarity"] for r in found} == {1: 1.0, 2: 1.0, 3: 1.0}
+
+
 def test_captures_meet_the_lists_of_their_time(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = [
