@@ -43,6 +43,11 @@ def _all_names(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?<![{_WORD}])\p{{Lu}}\p{{Ll}}+", NAME)
 
 
+def exact_words(text: Column) -> Column:
+    """Words in lower case, numbers as they are."""
+    return _words(F.lower(_prepared(text)))
+
+
 def template_words(text: Column, names=_inner_names) -> Column:
     """Words in lower case with placeholders for numbers, their units, and names.
 
@@ -110,6 +115,25 @@ def item_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int) ->
     )
 
 
+def exact_windows(benchmark: DataFrame, known: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
+    """(item, span, at, hash, opening): windows of the words themselves for benchmark texts that are not ``known``.
+
+    ``span`` is the number of words in a window: ``size``, or all of a shorter text.
+    """
+    texts = (
+        benchmark.select(F.col(id_col).alias("item"), exact_words(F.col(text_col)).alias("words"))
+        .where(F.size("words") > 0)
+        .join(known.select("item").distinct(), "item", "left_anti")
+        .withColumn("span", F.least(F.size("words"), F.lit(size)))
+    )
+    hashes = F.coalesce(*[F.when(F.col("span") == n, window_hashes(F.col("words"), n)) for n in range(1, size + 1)])
+    return (
+        texts.select("item", "span", F.posexplode(hashes).alias("at", "hash"))
+        .distinct()
+        .withColumn("opening", F.lit(False))
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -131,24 +155,30 @@ def find_leaks(
     behind placeholders differ, the passage counts only if each value of the
     item became one value throughout, as in a question asked with new numbers.
 
+    Items too short or too full of numbers and names for such windows are
+    compared word for word with their numbers, and as a whole if they have
+    fewer than ``words`` words.
+
     Benchmark windows are broadcast ``block`` at a time, so a large benchmark
-    takes more passes over the documents, not more memory.  Null texts, rows
-    with a null id and items with fewer than ``words`` words match nothing;
-    repeated ids count as one document or item.
+    takes more passes over the documents, not more memory.  Texts without
+    words and rows with a null id match nothing; repeated ids count as one
+    document or item.
     """
-    windows = stored(
-        item_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, words), "benchmark-windows"
-    )
-    sizes = windows.groupBy("item").agg(F.countDistinct("at").alias("windows"))
-    blocks = max(1, -(-windows.count() // block))
-    hashed = (
-        docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("doc"), F.explode(readings(F.col(text_col))).alias("words"))
-        .select("doc", F.posexplode(window_hashes(F.col("words"), words)).alias("place", "hash"))
-    )
-    parts = [
-        hashed.join(F.broadcast(windows.where(F.pmod("hash", F.lit(blocks)) == n)), "hash") for n in range(blocks)
-    ]
+    benchmark = benchmark.where(F.col(item_col).isNotNull())
+    windows = stored(item_windows(benchmark, item_col, item_text_col, words), "benchmark-windows")
+    exact = stored(exact_windows(benchmark, windows, item_col, item_text_col, words), "exact-windows")
+    sizes = windows.select("item", "at").union(exact.select("item", "at")).groupBy("item").agg(F.countDistinct("at").alias("windows"))
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+
+    def met(forms: DataFrame, listed: DataFrame, span: int, rows: int) -> list[DataFrame]:
+        hashed = forms.select("doc", F.posexplode(window_hashes(F.col("words"), span)).alias("place", "hash"))
+        blocks = max(1, -(-rows // block))
+        return [hashed.join(F.broadcast(listed.where(F.pmod("hash", F.lit(blocks)) == n)), "hash") for n in range(blocks)]
+
+    parts = met(texts.select("doc", F.explode(readings(F.col("text"))).alias("words")), windows, words, windows.count())
+    for span, rows in exact.groupBy("span").count().collect():
+        listed = exact.where(F.col("span") == span).drop("span")
+        parts += met(texts.select("doc", exact_words(F.col("text")).alias("words")), listed, span, rows)
     runs = stored(
         reduce(DataFrame.union, parts)
         .groupBy("doc", "item", (F.col("place") - F.col("at")).alias("shift"))
@@ -182,7 +212,7 @@ def consistent(
     Words that open a sentence count as values too.  Where only they differ,
     a run keeps the windows that match without taking them for names.
     """
-    raw = _words(F.lower(_prepared(F.col("text"))))
+    raw = exact_words(F.col("text"))
     kinds = F.arrays_zip(
         raw.alias("w"), template_words(F.col("text")).alias("t"), template_words(F.col("text"), _all_names).alias("o")
     )

@@ -141,6 +141,19 @@ def test_questions_with_names_at_sentence_starts_leak(spark):
     assert {r["doc_id"]: r["similarity"] for r in found} == {1: 1.0, 2: 1.0, 3: 1.0}
 
 
+def test_short_questions_and_sums_leak_word_for_word(spark):
+    # Made-up questions for the test.
+    asked = ["What is 15 * 23 + 7 - 4?", "Calculate 12.5 / 4 + 3.", "?!"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    docs = [
+        (1, f"Now then. {asked[0]} Write it down."),
+        (2, f"First {asked[1].lower()} Then rest."),
+        (3, "What is 15 * 24 + 7 - 4? Calculate 12.5 / 5 + 3. ?!"),
+    ]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in found) == [(1, 0, 1.0), (2, 1, 1.0)]
+
+
 def test_captures_meet_the_lists_of_their_time(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = [
