@@ -34,10 +34,11 @@ from dimlake.sources.landing import (
     WAREHOUSE_PATHS,
     classify_landed_lines,
     classify_landed_lines_by_path,
+    rejection_reason,
     split_landed_lines,
 )
-from dimlake.sources.files import scan_json, scan_periods
-from dimlake.sources.sinks import declare_table, read_back, replace_table
+from dimlake.sources.files import file_manifest, number_lines, scan_json, scan_lines, scan_periods
+from dimlake.sources.sinks import counting, declare_table, materialize, read_back, replace_table
 from dimlake.sources.tables import SourceTables
 
 # Log column feeding each staging column.
@@ -141,26 +142,44 @@ def warehouse_users(staged_events: DataFrame) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame, warehouse: str) -> DataFrame:
-    """Stage, reload the star whole, then gate on the fact's keys.
+def load_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame, warehouse: str) -> DataFrame:
+    """Stage, reload the star whole, report the load, then gate on the fact's keys.
 
-    Returns the songplays table read back.  Raises ``DataQualityError``
-    after reporting when playid or userid has NULLs.
+    The report has one row per table and column: row_count, the rows written,
+    and null_count, those with a NULL there.  Both are counted while writing.
+    It replaces table load_report before the gate, which goes by its figures
+    and raises ``DataQualityError`` when playid or userid has NULLs.
     """
-    replace_table(staging_events_typed(log), f"{warehouse}/staging_events")
-    replace_table(catalog.select(*SONG_RECORD.fieldNames()), f"{warehouse}/staging_songs")
+    figures: dict[str, dict[str, int]] = {}
+
+    def load(name: str, rows: DataFrame) -> None:
+        observed, found = counting(rows)
+        replace_table(observed, f"{warehouse}/{name}")
+        figures[name] = found()
+
+    load("staging_events", staging_events_typed(log))
+    load("staging_songs", catalog.select(*SONG_RECORD.fieldNames()))
     events = read_back(spark, f"{warehouse}/staging_events", STAGING_EVENT)
     songs = read_back(spark, f"{warehouse}/staging_songs", SONG_RECORD)
 
-    replace_table(warehouse_songplays(events, songs), f"{warehouse}/songplays")
-    replace_table(warehouse_users(events), f"{warehouse}/users")
-    replace_table(star.dim_songs_keyed(songs), f"{warehouse}/songs")
-    replace_table(star.dim_artists_keyed(songs), f"{warehouse}/artists")
-    replace_table(star.dim_time(events), f"{warehouse}/time")
+    load("songplays", warehouse_songplays(events, songs))
+    load("users", warehouse_users(events))
+    load("songs", star.dim_songs_keyed(songs))
+    load("artists", star.dim_artists_keyed(songs))
+    load("time", star.dim_time(events))
+
+    rows = [(t, column, f[""], nulls) for t, f in figures.items() for column, nulls in f.items() if column]
+    report = spark.createDataFrame(rows, "table_name string, column_name string, row_count long, null_count long")
+    report = materialize(spark, report, f"{warehouse}/load_report")
+    keys = report.where((F.col("table_name") == "songplays") & F.col("column_name").isin(*GATED_KEYS))
+    enforce(keys.withColumn("passed", F.col("null_count") == 0), "column_name")
+    return report
 
-    songplays = read_back(spark, f"{warehouse}/songplays", WAREHOUSE_SONGPLAY)
-    enforce(check_null_keys(songplays, GATED_KEYS), "column_name")
-    return songplays
+
+def build_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame, warehouse: str) -> DataFrame:
+    """The warehouse load (see ``load_warehouse``); returns the songplays table read back."""
+    load_warehouse(spark, log, catalog, warehouse)
+    return read_back(spark, f"{warehouse}/songplays", WAREHOUSE_SONGPLAY)
 
 
 def build_warehouse_from_files(
@@ -214,11 +233,37 @@ def stage_log_lines(
     return spark.read.parquet(staging).select(*rows.columns)
 
 
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Landed lines that staging rejects, counted per file and reason (see ``rejection_reason``)."""
+    rejected = classify_landed_lines(lines).where(~F.col("_ok"))
+    return rejected.groupBy("src_file", rejection_reason().alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def stage_song_files(spark: SparkSession, songs_root: str, staging: str, quarantine: str) -> DataFrame:
+    """Load raw song record files into typed staging; quarantine lines that are no song record.
+
+    Both tables are emptied first.  Returns the staging rows read back.
+    """
+    files = [r["path"] for r in file_manifest(spark, songs_root).where("length > 0").collect()]
+    with ScratchFolder(spark, "song-lines") as work:
+        if files:
+            scan_lines(spark, songs_root, files).write.parquet(work)
+        else:
+            spark.createDataFrame([], "src_file string, line_no long, value string, block long").write.parquet(work)
+        lines = number_lines(spark.read.parquet(work))
+        staged = stage_log_lines(spark, lines, staging, quarantine, schema=SONG_RECORD)
+    return staged.select(*SONG_RECORD.fieldNames())
+
+
 # ---------------------------------------------------------------------------
 # Reports over a source root.
 # ---------------------------------------------------------------------------
 
 
+def landing_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine_report(SourceTables(spark, root).log_landing)
+
+
 def staging_events_typed_report(spark: SparkSession, root: str) -> DataFrame:
     return staging_events_typed(SourceTables(spark, root).listen_log)
 
@@ -232,6 +277,12 @@ def build_warehouse_report(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(spark, t.listen_log, t.song_catalog, scratch_path(spark, "warehouse"))
 
 
+def warehouse_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and NULLs that a fresh load wrote, per table and column."""
+    t = SourceTables(spark, root)
+    return load_warehouse(spark, t.listen_log, t.song_catalog, scratch_path(spark, "warehouse"))
+
+
 def check_null_keys_report(spark: SparkSession, root: str) -> DataFrame:
     """Key NULL counts of the fact the warehouse load would write; raises if there are any."""
     t = SourceTables(spark, root)
@@ -318,3 +369,38 @@ SELECT {", ".join(values)}, src_file, line_no FROM lines WHERE j IS NOT NULL AND
 STAGE_LOG_EVENTS_SQL = _landing_sql([(f.name, f.name, f.dataType) for f in LOG_EVENT.fields])
 
 STAGE_LOG_EVENTS_PATHS_SQL = _landing_sql(WAREHOUSE_PATHS, ("userid",))
+
+# A line that is no JSON object is malformed; white space is what the staging trims.
+QUARANTINE_REPORT_SQL = f"""
+WITH rejected AS (
+  SELECT src_file, trim(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) AS value FROM log_landing
+  WHERE (src_file, line_no) NOT IN (SELECT (src_file, line_no) FROM ({STAGE_LOG_EVENTS_SQL}))
+)
+SELECT src_file,
+       CASE WHEN value = '' THEN 'empty'
+            WHEN NOT json_valid(value) OR json_type(CASE WHEN json_valid(value) THEN value END) <> 'OBJECT' THEN 'malformed'
+            ELSE 'ill_typed' END AS reason,
+       count(*) AS lines
+FROM rejected GROUP BY ALL
+"""
+
+
+def _figures_sql(tables: dict[str, tuple[str, list[str]]]) -> str:
+    """Rows and NULLs per column of tables given as (SQL, columns)."""
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count FROM ({sql})"
+        for name, (sql, columns) in tables.items()
+        for c in columns
+    )
+
+
+_LOADED = {
+    "staging_events": STAGING_EVENTS_TYPED_SQL,
+    "staging_songs": "SELECT * FROM song_catalog",
+    "songplays": BUILD_WAREHOUSE_SQL,
+    "users": star.DIM_USERS_LATEST_SQL,
+    "songs": star.DIM_SONGS_KEYED_SQL,
+    "artists": star.DIM_ARTISTS_KEYED_SQL,
+    "time": star.DIM_TIME_SQL,
+}
+WAREHOUSE_LOAD_SQL = _figures_sql({t.name: (_LOADED[t.name], t.schema.fieldNames()) for t in WAREHOUSE_TABLES if t.name in _LOADED})

@@ -55,8 +55,11 @@ def classify_landed_lines(
     *,
     text_to_int: Sequence[str] = (),
     schema: StructType = LOG_EVENT,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Landed lines with their parsed columns and a validity flag ``_ok``.
+    """Landed lines with their parsed columns and two flags.
+
+    ``_parsed`` tells that a line is one JSON object, ``_ok`` that it is valid.
 
     ``lines`` has src_file, line_no and value.  ``paths`` lists (column, JSON
     key, type) triples; by default every column of ``schema`` takes the key of
@@ -65,7 +68,8 @@ def classify_landed_lines(
     checked against the field's declared type; the value is then converted to the
     column's type, and a value that does not fit also makes the line
     invalid.  Columns in ``text_to_int`` take a JSON string holding digits
-    (blank gives NULL) and convert it to int.
+    (blank gives NULL) and convert it to int.  ``extra`` names further columns
+    of ``lines`` to keep.
 
     Work is staged so that each line is parsed once and each key looked up
     once; later steps read those results instead of repeating them.
@@ -73,7 +77,7 @@ def classify_landed_lines(
     source_types = {f.name: f.dataType for f in schema.fields}
     if paths is None:
         paths = [(f.name, f.name, f.dataType) for f in schema.fields]
-    keep = ["src_file", "line_no", "value"]
+    keep = ["src_file", "line_no", "value", *extra]
 
     text = strip_space("value")
     # The parser ignores what follows a complete value, so the line is parsed
@@ -111,7 +115,14 @@ def classify_landed_lines(
     ok = F.col("_parsed")
     for i in range(len(paths)):
         ok = ok & F.coalesce(F.col(f"_c{i}"), F.lit(False))
-    return checked.select(*keep, *[c for c, _, _ in paths], ok.alias("_ok"))
+    return checked.select(*keep, *[c for c, _, _ in paths], "_parsed", ok.alias("_ok"))
+
+
+def rejection_reason() -> Column:
+    """Why a classified line is quarantined: it is empty, malformed (not one JSON object) or ill_typed."""
+    return (
+        F.when(strip_space("value") == "", "empty").when(~F.col("_parsed"), "malformed").otherwise("ill_typed")
+    )
 
 
 def split_landed_lines(classified: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:

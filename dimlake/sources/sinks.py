@@ -15,17 +15,21 @@ partition layout:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimlake.session import ScratchFolder, shuffle_partitions
 
 
+# The folder name Spark gives to a partition whose value is NULL.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _writer(
     df: DataFrame,
     partition_by: Sequence[str] = (),
@@ -58,7 +62,7 @@ def replace_table(
 
     If there is a table already, the new rows are first stored beside it, in
     the checkpoint folder: rows that fail to compute leave the old table as it
-    is.  Never point this at a table ``df`` itself reads from.
+    is.  So ``df`` may read the very table that it replaces.
     """
     if table_exists(df.sparkSession, path):
         with ScratchFolder(df.sparkSession, "replacement") as ready:
@@ -69,6 +73,23 @@ def replace_table(
     _writer(df, partition_by, compression, spread).mode("overwrite").parquet(path)
 
 
+def counting(df: DataFrame) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """``df``, and what to call once it has been written: its number of rows ('') and of NULLs in each column.
+
+    The figures are taken while the rows pass to the writer; nothing is read again.
+    """
+    seen = Observation()
+    nulls = {f"n{i}": name for i, name in enumerate(df.columns)}
+    counts = [F.count_if(F.col(f"`{name}`").isNull()).alias(n) for n, name in nulls.items()]
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
+
+    def figures() -> dict[str, int]:
+        found = seen.get
+        return {"": found.get("rows") or 0} | {name: found.get(n) or 0 for n, name in nulls.items()}
+
+    return observed, figures
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``df``'s rows to the table without touching existing rows."""
     _writer(df, partition_by).mode("append").parquet(path)
@@ -87,10 +108,42 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 def clear_partitions(spark: SparkSession, path: str, schema: StructType, partitions: Iterable[dict[str, int]]) -> None:
     """Leave the given partitions without rows; ``schema`` is that of the other columns."""
     for values in partitions:
-        folder = "/".join(f"{name}={value}" for name, value in values.items())
+        folder = "/".join(f"{name}={_NO_VALUE if value is None else value}" for name, value in values.items())
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
+def rewrite_partitions(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+    partitions: Sequence[tuple],
+    change: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace the rows of the given partitions by ``change(rows)``.
+
+    Files of all other partitions stay as they are.  The new rows are first
+    stored in the checkpoint folder, so a run that fails to compute them
+    leaves the old ones.
+    """
+    if not partitions:
+        return
+    chosen = F.lit(False)
+    for values in partitions:
+        here = F.lit(True)
+        for name, value in zip(partition_by, values):
+            here = here & (F.col(name).isNull() if value is None else F.col(name) == value)
+        chosen = chosen | here
+    with ScratchFolder(spark, "rewrite") as ready:
+        change(read_back(spark, path, schema).where(chosen)).write.parquet(ready)
+        rows = spark.read.schema(schema).parquet(ready)
+        filled = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
+        replace_partitions(rows, path, partition_by)
+        emptied = [dict(zip(partition_by, values)) for values in partitions if tuple(values) not in filled]
+        others = StructType([f for f in schema.fields if f.name not in partition_by])
+        clear_partitions(spark, path, others, emptied)
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a written table, restoring declared column order and types."""
     if schema is None:
