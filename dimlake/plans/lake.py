@@ -231,6 +231,14 @@ def _lake_from_tables(spark: SparkSession, root: str, tables: Sequence[str]) ->
     return out
 
 
+def fresh_lake(spark: SparkSession, root: str) -> str:
+    """A new lake built from the source tables; its songs are stored by year alone, which makes fewer folders."""
+    t = SourceTables(spark, root)
+    out = scratch_path(spark, "lake")
+    build_lake(spark, t.song_catalog, t.listen_log, out, partitioning={"songs": ("year",)}, stage_inputs=False)
+    return out
+
+
 def reconcile_song_attributes_report(spark: SparkSession, root: str) -> DataFrame:
     out = _lake_from_tables(spark, root, ["songs"])
     return reconcile_lake_table(spark, out, "songs", song_source(SourceTables(spark, root).song_catalog))
