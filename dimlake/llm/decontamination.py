@@ -12,17 +12,30 @@ from dimlake.sources.tables import read_table
 
 NUMBER, UNIT, NAME = "_n_", "_u_", "_p_"
 UNITS = (
-    "km|cm|mm|m|miles|mile|feet|foot|ft|inches|inch|kg|mg|g|lbs|lb|pounds|pound|tons|ton|l|ml|liters|litres|gallons|"
+    "km|cm|mm|m|(?:kilo|centi|milli)?met(?:er|re)s?|miles|mile|yards|yard|feet|foot|ft|inches|inch|"
+    "kg|mg|g|(?:kilo|milli)?grams?|lbs|lb|pounds|pound|ounces|ounce|oz|tons|ton|tonnes|tonne|"
+    "l|ml|(?:milli)?lit(?:er|re)s?|gallons|gallon|pints|pint|cups|cup|"
     "seconds|second|minutes|minute|hours|hour|days|day|weeks|week|months|month|years|year|"
-    "dollars|dollar|cents|euros|euro|percent|degrees|kmh|mph|watts|volts"
+    "dollars|dollar|cents|cent|euros|euro|percent|degrees|kmh|mph|watts|volts"
 )
 _WORD = r"\p{L}\p{N}_"
+# Numbers in words; tens and ones count as one number.
+_ONES = "one|two|three|four|five|six|seven|eight|nine"
+_TENS = "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety"
+_SPOKEN = (
+    f"{_ONES}|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|"
+    f"(?:{_TENS})(?:_(?:{_ONES}))?|hundred|thousand|million"
+)
 
 
 def _prepared(text: Column) -> Column:
     """``text`` with every number as one word, its unit apart."""
-    joined = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\d)[.,:/](?=\d)", "$1_")
-    return F.regexp_replace(joined, rf"(\d)(?=(?:{UNITS})(?![{_WORD}]))", "$1 ")
+    text = F.coalesce(text, F.lit(""))
+    joined = F.regexp_replace(text, r"(\d)[.,:/](?=\d)", "$1_")
+    apart = F.regexp_replace(joined, rf"(\d)(?=(?:{UNITS})(?![{_WORD}]))", "$1 ")
+    # Most texts have no digit, which is found out faster than it is replaced.
+    numbers = F.when(text.rlike(r"\d"), apart).otherwise(text)
+    return F.regexp_replace(numbers, rf"(?i)\b({_TENS})[- ](?=(?:{_ONES})\b)", "$1_")
 
 
 def _words(text: Column) -> Column:
@@ -31,7 +44,7 @@ def _words(text: Column) -> Column:
 
 def _measured(text: Column) -> Column:
     """``text`` with placeholders for numbers and their units."""
-    numbers = F.regexp_replace(_prepared(text), r"\b\d[\d_]*\b", NUMBER)
+    numbers = F.regexp_replace(_prepared(text), rf"(?i)\b(?:\d[\d_]*|{_SPOKEN})\b", NUMBER)
     return F.regexp_replace(numbers, rf"{NUMBER} (?:{UNITS})(?![{_WORD}])", f"{NUMBER} {UNIT}")
 
 
@@ -66,7 +79,7 @@ def readings(text: Column) -> Column:
     """The different templates of ``text``: names inside sentences, names at their start as well, and no names."""
     return _let(
         _measured(text),
-        lambda t: F.array_distinct(F.array(*[_words(F.lower(x)) for x in (_inner_names(t), _all_names(t), t)])),
+        lambda t: F.transform(F.array_distinct(F.array(_inner_names(t), _all_names(t), t)), lambda x: _words(F.lower(x))),
     )
 
 
@@ -116,24 +129,32 @@ def item_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int) ->
 
 
 def exact_windows(benchmark: DataFrame, known: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """(item, span, at, hash, opening): windows of the words themselves for benchmark texts that are not ``known``.
+    """(item, span, whole, at, hash, opening): windows of the words themselves for benchmark texts that are not ``known``.
 
-    ``span`` is the number of words in a window: ``size``, or all of a shorter text.
+    ``span`` is the number of words in a window: ``size``, or all of a shorter
+    text.  ``whole`` marks short texts that only count as a sentence or line of
+    their own.  Texts of one or two words tell nothing and are left out.
     """
     texts = (
         benchmark.select(F.col(id_col).alias("item"), exact_words(F.col(text_col)).alias("words"))
-        .where(F.size("words") > 0)
+        .where(F.size("words") >= min(3, size))
         .join(known.select("item").distinct(), "item", "left_anti")
         .withColumn("span", F.least(F.size("words"), F.lit(size)))
+        .withColumn("whole", (F.col("span") < size) & (F.size(F.filter("words", lambda w: w.rlike(r"^\d"))) < 3))
     )
     hashes = F.coalesce(*[F.when(F.col("span") == n, window_hashes(F.col("words"), n)) for n in range(1, size + 1)])
     return (
-        texts.select("item", "span", F.posexplode(hashes).alias("at", "hash"))
+        texts.select("item", "span", "whole", F.posexplode(hashes).alias("at", "hash"))
         .distinct()
         .withColumn("opening", F.lit(False))
     )
 
 
+def sentences(text: Column) -> Column:
+    """The sentences and lines of ``text``."""
+    return F.split(F.coalesce(text, F.lit("")), r"[.!?]+(?=\s|$)|\n")
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -157,7 +178,9 @@ def find_leaks(
 
     Items too short or too full of numbers and names for such windows are
     compared word for word with their numbers, and as a whole if they have
-    fewer than ``words`` words.
+    fewer than ``words`` words.  Such short items only count as a sentence or
+    line of their own, unless they hold three numbers or more; those of one or
+    two words match nothing.
 
     Benchmark windows are broadcast ``block`` at a time, so a large benchmark
     takes more passes over the documents, not more memory.  Texts without
@@ -176,9 +199,12 @@ def find_leaks(
         return [hashed.join(F.broadcast(listed.where(F.pmod("hash", F.lit(blocks)) == n)), "hash") for n in range(blocks)]
 
     parts = met(texts.select("doc", F.explode(readings(F.col("text"))).alias("words")), windows, words, windows.count())
-    for span, rows in exact.groupBy("span").count().collect():
-        listed = exact.where(F.col("span") == span).drop("span")
-        parts += met(texts.select("doc", exact_words(F.col("text")).alias("words")), listed, span, rows)
+    verbatim = []
+    for span, whole, rows in exact.groupBy("span", "whole").count().collect():
+        listed = exact.where((F.col("span") == span) & (F.col("whole") == whole)).drop("span", "whole")
+        read = texts.select("doc", F.explode(sentences(F.col("text"))).alias("text")) if whole else texts
+        read = read.select("doc", exact_words(F.col("text")).alias("words"))
+        verbatim += met(read.where(F.size("words") == span) if whole else read, listed, span, rows)
     runs = stored(
         reduce(DataFrame.union, parts)
         .groupBy("doc", "item", (F.col("place") - F.col("at")).alias("shift"))
@@ -198,7 +224,10 @@ def find_leaks(
         )
 
     likely = stored(runs.join(similar(runs).select("doc", "item"), ["doc", "item"]), "likely-leaks")
-    return similar(consistent(likely, docs, benchmark, id_col, text_col, item_col, item_text_col, words)).select(
+    found = consistent(likely, docs, benchmark, id_col, text_col, item_col, item_text_col, words).drop("shift")
+    for part in verbatim:
+        found = found.union(part.select("doc", "item", F.array("at")))
+    return similar(found).select(
         F.col("doc").alias(id_col), F.col("item").alias(item_col), "similarity"
     )
 

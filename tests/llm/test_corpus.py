@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from dimlake.llm import language_id
+from dimlake.llm import language_id, packing
 from dimlake.llm.decontamination import find_leaks
 from dimlake.llm.language_id import LanguageModels, language_report
 from dimlake.llm.licenses import find_licenses
@@ -43,6 +43,16 @@ def test_text_in_no_known_language_is_rejected(spark, odd_docs, no_docs):
     assert language_id.train(no_docs).predict("some text") == ("und", 0.0, True)
 
 
+def test_one_wrong_label_does_not_switch_rejection_off(spark):
+    rng = random.Random(1)
+    # Made-up texts; one Russian text is labelled English.
+    texts = [(i, " ".join(rng.choice("the of and river house walks under green".split()) for _ in range(60)), "en") for i in range(400)]
+    held = spark.createDataFrame([(f"Привет как дела {i} " * 30,) for i in range(40)], "t string").where("pmod(hash(t), 10) = 0").first()[0]
+    models = language_id.train(spark.createDataFrame([*texts, (999, held, "en")], "doc_id long, text string, lang string"))
+    assert models.predict("the green river and the house " * 5)[0::2] == ("en", True)
+    assert models.predict("Καλημέρα σας πώς είστε σήμερα " * 5)[2] is False
+
+
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark, odd_docs, no_docs):
     path = tokenizer_file()
     pieces = token_pieces(odd_docs, path, 64)
@@ -68,6 +78,21 @@ def test_word_ids_equal_text_ids(name):
         assert list(WordTokenizer(tokenizer_file(name), keep)(texts)) == expected
 
 
+def test_bins_that_never_merge_stay_where_they_are(spark, monkeypatch):
+    rounds = []
+    stored = packing.stored
+    monkeypatch.setattr(packing, "stored", lambda df, label: rounds.append(label) or stored(df, label))
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0 AS piece", "CAST(1100 + id % 7 AS bigint) AS length")
+    packed = pack_pieces(pieces, 2048, block=100)
+    assert packed.select("sequence_id").distinct().count() == packed.count() == 2000
+    assert rounds.count("bins") <= 3
+    # Small pieces still fill them up.
+    rounds.clear()
+    more = pieces.union(spark.range(2000, 4000).selectExpr("id", "0", "CAST(940 AS bigint)"))
+    sequences = pack_pieces(more, 2048, block=100).groupBy("sequence_id").sum("length").count()
+    assert sequences <= 1.01 * 2000 and rounds.count("bins") <= 8
+
+
 def test_best_fit_fills_the_fullest_bin():
     assert best_fit(np.array([5, 6, 4, 3, 2]), 10) == [[1, 2], [0, 3, 4]]
 
@@ -88,6 +113,17 @@ def test_archives_round_trip(spark, scratch):
     assert write_bundles(pages.where("false"), scratch, "2024-01-01T00:00:00Z").count() == 0
 
 
+def test_archived_pages_with_repeated_ids_stay_apart(spark, scratch):
+    big, other = "a" * 2000, "b" * 2000
+    rows = [(1, big), (1, other), (2, big), (1, big), (None, big), (None, "c"), (3, other)]
+    pages = spark.createDataFrame([(i, None, h, "x") for i, h in rows], "page_id long, url string, html string, original string")
+    found = read_bundles(write_bundles(pages, scratch, "2024-01-01T00:00:00Z"), scratch).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["refers_to"]) for r in found if r["refers_to"]) == [
+        (1, 2000, 2), (1, 2000, 2), (1, 2000, 3)
+    ]
+    assert len(found) == len(rows)
+
+
 def test_license_notices_are_found_and_confirmed(spark, odd_docs, no_docs):
     texts = [
         (1, "Some prose.\nReleased under the MIT License.\nMore prose."),
@@ -154,6 +190,38 @@ def test_short_questions_and_sums_leak_word_for_word(spark):
     assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in found) == [(1, 0, 1.0), (2, 1, 1.0)]
 
 
+def test_short_items_don_t_match_running_text(spark):
+    # Made-up items for the test.
+    asked = ["Paris", "42", "Name the capital.", "Is it so", "What is 15 * 23 + 7 - 4?"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    docs = [
+        (1, "We went to Paris last spring. The bus number 42 was late. Paris. 42!"),
+        (2, "They name the capital after her. And is it so bad?"),
+        (3, "First question.\n name the Capital\nSecond."),
+        (4, "Tell me! What is 15 * 23 + 7 - 4? I forgot."),
+    ]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(3, 2), (4, 4)]
+
+
+def test_numbers_in_words_and_other_units_leak(spark):
+    # Made-up questions for the test.
+    asked = [
+        "A runner covers 5 kilometers in thirty minutes on a flat road. How fast does the runner go?",
+        "A cake needs five eggs and 200 grams of sugar for the guests who come to the party.",
+        "The shop sold twenty-five red lamps and ninety blue ones before the doors were closed.",
+    ]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    docs = [
+        (1, "A runner covers 8 miles in forty minutes on a flat road. How fast does the runner go?"),
+        (2, "Well: a cake needs seven eggs and 300 grams of sugar for the guests who come to the party."),
+        (3, "The shop sold 17 red lamps and sixty two blue ones before the doors were closed."),
+        (4, "The runner covers his lamp with sugar, and the guests who come to the shop go on a flat road."),
+    ]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 0), (2, 1), (3, 2)]
+
+
 def test_captures_meet_the_lists_of_their_time(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = [
