@@ -192,7 +192,8 @@ class LanguageModels:
 
         Confidence is a softmax over entropies whose sharpness has the highest
         likelihood.  A text is rejected when its entropy lies further above its
-        language's mean than ``slack`` times the furthest calibration text.
+        language's mean than ``slack`` times nearly all calibration texts; the
+        furthest twentieth may be mislabelled and is left out.
         """
         found = [(self.names.index(lang), *self.entropies(text, variance=True)) for lang, text in zip(texts["lang"], texts["text"])]
         found = [f for f in found if f[1]]
@@ -211,7 +212,7 @@ class LanguageModels:
                 centre = np.median(bits)
                 spread = 1.4826 * np.median(np.abs(bits - centre)) + 0.02
                 self.typical[lang] = centre, spread, max(np.median(within), 0.1)
-                excess.append(self._excess(lang, size, bits).max())
+                excess.append(np.quantile(self._excess(lang, size, bits), 0.95))
         self.limit = slack * max(excess)
 
     @staticmethod
@@ -258,7 +259,7 @@ def train(
     """Models of every language of ``labelled``, from a bounded sample of its texts.
 
     Each language with a non-null label gives about ``texts_per_language``
-    whole texts, chosen by a hash of the id; a tenth of them calibrates
+    whole texts, chosen by hash; a tenth of them calibrates
     confidence and rejection.  Without any labelled text with a letter there
     are no languages: every text is then accepted as ``und``.
     """
