@@ -176,8 +176,11 @@ def pack_pieces(
 
     Partitions pack their pieces best-fit.  Bins filled to ``full`` are done;
     the others become items of the next round, on ``fan_in`` times fewer
-    partitions, until one partition is left.  A task packs ``block`` items at
-    a time and a bin has at most ``capacity`` members, so memory is bounded.
+    partitions, until they fit in one.  More than ``block`` bins that a round
+    hardly merges any more, such as those that are all just over half full,
+    stay as they are.  A task packs ``block`` items at a time and a bin has at
+    most ``capacity`` members, so memory is bounded.  Null and repeated ids
+    are pieces like any others.
     Sequence numbers are unique but not consecutive.
     """
     spark = pieces.sparkSession
@@ -189,17 +192,17 @@ def pack_pieces(
     )
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     pack = _packer(capacity, block)
-    done = []
+    done, before = [], None
     while True:
-        last = parts == 1
         bins = stored(items.repartition(parts).mapInPandas(pack, _BIN), "bins")
-        if last:
+        items = bins.where(F.col("filled") < full * capacity)
+        left = items.count()
+        settled = left > block and before is not None and left > 0.95 * before
+        if parts == 1 or settled:
             done.append(bins)
             break
         done.append(bins.where(F.col("filled") >= full * capacity))
-        items = bins.where(F.col("filled") < full * capacity)
-        left = items.count()
-        parts = max(-(-parts // fan_in), min(parts - 1, -(-left // block)))
+        parts, before = max(-(-parts // fan_in), -(-left // block)), left
     places = done[0]
     for more in done[1:]:
         places = places.union(more)
