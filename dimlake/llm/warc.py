@@ -159,7 +159,7 @@ def write_bundles(
         marks.groupBy("mark").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "repeated-payloads",
     )
-    revisits = marks.join(originals, "mark").where("page_id <> original").select("page_id", "original").distinct()
+    revisits = marks.join(originals, "mark").where("page_id <> original").select("page_id", "mark", "original").distinct()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer = None
@@ -177,7 +177,8 @@ def write_bundles(
         if writer:
             writer.close()
 
-    records = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(
+    marked = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("mark"))
+    records = marked.join(revisits, ["page_id", "mark"], "left").select(
         F.col("page_id").cast("long"), F.col("url"), payload.alias("payload"), F.sha1(payload).alias("digest"), F.col("original").cast("long")
     )
     return stored(records.mapInPandas(write, _INDEX), "warc-index")
