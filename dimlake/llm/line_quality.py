@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimlake.llm.common import documents
+from dimlake.llm.common import documents, stored
 from dimlake.llm.language_id import for_training
 from dimlake.sources.tables import read_table
 
@@ -205,25 +205,31 @@ def _sigmoid(x):
 
 
 def train(
-    labelled: DataFrame, label_col: str = "quality", text_col: str = "text", texts_per_label: int = 1000, max_chars: int = 50_000
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    texts_per_label: int = 1000,
+    max_chars: int = 50_000,
 ) -> LineField:
-    """A field that tells texts labelled 1 from those labelled 0.
+    """A field that tells the texts of documents labelled 1 from those labelled 0.
 
-    It learns from about ``texts_per_label`` texts of each label, chosen by a
-    hash of the text among those of at most ``max_chars`` characters; a fifth
-    of them calibrates the scores.  Other and null labels are ignored.
-    Without any labelled text every score is 0.5.
+    It learns from at most ``texts_per_label`` different texts of each label,
+    chosen by a hash of the text among those of at most ``max_chars``
+    characters; a fifth of them calibrates the scores.  Other and null labels
+    are ignored.  Without any labelled text every score is 0.5.
+
+    Only hashes meet the labels; texts are read again for the chosen ids.
     """
-    rows = labelled.select(F.col(label_col).cast("int").alias("good"), F.coalesce(text_col, F.lit("")).alias("text")).where(
-        F.col("good").isin(0, 1) & (F.length("text") <= max_chars)
-    )
-    sizes = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where(F.length("text") <= max_chars)
+    hashed = texts.select("id", F.xxhash64("text").alias("draw"))
+    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
+    different = hashed.join(marked.where("good IN (0, 1)"), "id").groupBy("good", "draw").agg(F.min("id").alias("id"))
+    chosen = [different.where(F.col("good") == good).orderBy("draw").limit(texts_per_label) for good in (0, 1)]
+    chosen = stored(chosen[0].union(chosen[1]), "quality-sample")
+    sample = texts.join(F.broadcast(chosen), "id").dropDuplicates(["good", "draw"]).toPandas().sort_values(["draw", "good"])
     field = LineField()
-    if not sizes:
-        return field
-    share = F.when(F.col("good") == 1, texts_per_label / sizes.get(1, 1)).otherwise(texts_per_label / sizes.get(0, 1))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
-    sample = rows.where(draw / 1_000_003 < share).withColumn("draw", draw).toPandas().sort_values(["draw", "text", "good"])
     held = sample["draw"].to_numpy() % 5 == 0
     for own, learn in ((~held, field.fit), (held, field.calibrate)):
         part = sample[own] if own.any() else sample
@@ -246,7 +252,6 @@ def quality_score(spark: SparkSession, field: LineField, text: Column) -> Column
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document, learned from the labels of those not held out."""
     docs = documents(spark, root)
-    labels = read_table(spark, root, "labels").where("quality IS NOT NULL").select("doc_id", "quality")
-    field = train(docs.where(for_training()).select("doc_id", "text").join(labels, "doc_id"))
+    field = train(docs.where(for_training()), read_table(spark, root, "labels"))
     scored = docs.select("doc_id", (~for_training()).alias("held_out"), quality_score(spark, field, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

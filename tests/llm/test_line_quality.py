@@ -42,8 +42,8 @@ def test_held_out_documents_get_their_labels(spark, sf):
 
 
 def test_odd_texts_get_a_score(spark, odd_docs, no_docs):
-    assert train(no_docs.withColumn("quality", odd_docs["doc_id"])).scores(["some text", None]).tolist() == [0.5, 0.5]
-    labelled = odd_docs.selectExpr("*", "CASE WHEN doc_id < 4 THEN 1 WHEN doc_id < 7 THEN 0 END AS quality")
-    for rows in (labelled, labelled.where("quality = 1")):
-        scored = odd_docs.select("text", quality_score(spark, train(rows), odd_docs["text"]).alias("score")).collect()
+    marks = odd_docs.selectExpr("doc_id", "CASE WHEN doc_id < 4 THEN 1 WHEN doc_id < 7 THEN 0 END AS quality")
+    assert train(no_docs, marks).scores(["some text", None]).tolist() == [0.5, 0.5]
+    for labels in (marks, marks.where("quality = 1")):
+        scored = odd_docs.select("text", quality_score(spark, train(odd_docs, labels), odd_docs["text"]).alias("score")).collect()
         assert len(scored) == 9 and all(0 <= r["score"] <= 1 for r in scored)
