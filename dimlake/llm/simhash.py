@@ -52,11 +52,29 @@ def _ball(value: Column, low: int, high: int) -> Column:
     return F.transform(flips, lambda bit: value.bitwiseXOR(bit))
 
 
+def near_candidates(prints: DataFrame, segments: int = 4) -> DataFrame:
+    """The distinct fingerprints that share two of their segments with another one.
+
+    Two bits lie in two segments at most, so any others differ in more than
+    two bits.  A fingerprint stands in one table for each pair of segments.
+    """
+    width = 64 // segments
+    parts = [((1 << width) - 1) << (width * i) for i in range(segments)]
+    masks = [a | b for i, a in enumerate(parts) for b in parts[i + 1 :]]
+    signed = [F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks]
+    tables = F.transform(F.array(*signed), lambda m: F.struct(m.alias("table"), F.col("print").bitwiseAND(m).alias("key")))
+    # Spread first: the few files of distinct fingerprints would make few tasks.
+    entries = prints.repartition("print").select("print", F.inline(tables))
+    shared = entries.groupBy("table", "key").agg(F.min("print").alias("least"), F.max("print").alias("most")).where("least <> most")
+    return entries.join(shared.select("table", "key"), ["table", "key"]).select("print").distinct()
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int = 4) -> DataFrame:
     """Links (a, b: fingerprints) that connect all fingerprints within ``max_bits`` bits.
 
-    ``prints`` holds distinct fingerprints in column ``print``.  Every
-    fingerprint enters a table under each value of the radius-1 Hamming ball
+    ``prints`` holds distinct fingerprints in column ``print``.  Those that
+    share enough segments with another one (see ``near_candidates``) go on.
+    Each of them enters a table under each value of the radius-1 Hamming ball
     of each of its segments, the other segments unchanged, and under itself.
     Two fingerprints at distance two or less meet under such a value, so
     matches are fetched by equality.  A value is shared by 65 fingerprints at
@@ -72,7 +90,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int = 4) ->
     width = 64 // segments
     value = F.col("print")
     balls = [_ball(value, at, at + width) for at in range(0, 64, width)]
-    entries = prints.select("print", F.explode(F.concat(F.array(value), *balls)).alias("entry"))
+    near = stored(near_candidates(prints, segments), "near-fingerprints")
+    entries = near.repartition("print").select("print", F.explode(F.concat(F.array(value), *balls)).alias("entry"))
     # At distance one, one of the two fingerprints is the entry itself.
     head = F.min("print") if max_bits == 2 else F.min(F.when(F.col("print") == F.col("entry"), value))
     matches = (
