@@ -19,13 +19,11 @@ UNITS = (
     "dollars|dollar|cents|cent|euros|euro|percent|degrees|kmh|mph|watts|volts"
 )
 _WORD = r"\p{L}\p{N}_"
-# Numbers in words; tens and ones count as one number.
-_ONES = "one|two|three|four|five|six|seven|eight|nine"
-_TENS = "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety"
-_SPOKEN = (
-    f"{_ONES}|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|"
-    f"(?:{_TENS})(?:_(?:{_ONES}))?|hundred|thousand|million"
-)
+# Numbers in words; tens and ones, joined by "_", count as one number.
+_ONES = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
+_TENS = ["twenty", "thirty", "forty", "fifty", "sixty", "seventy", "eighty", "ninety"]
+_TEENS = ["ten", "eleven", "twelve", "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen", "nineteen"]
+_SPOKEN = [*_ONES, *_TEENS, *_TENS, *[f"{t}_{o}" for t in _TENS for o in _ONES], "hundred", "thousand", "million"]
 
 
 def _prepared(text: Column) -> Column:
@@ -35,7 +33,7 @@ def _prepared(text: Column) -> Column:
     apart = F.regexp_replace(joined, rf"(\d)(?=(?:{UNITS})(?![{_WORD}]))", "$1 ")
     # Most texts have no digit, which is found out faster than it is replaced.
     numbers = F.when(text.rlike(r"\d"), apart).otherwise(text)
-    return F.regexp_replace(numbers, rf"(?i)\b({_TENS})[- ](?=(?:{_ONES})\b)", "$1_")
+    return F.regexp_replace(numbers, rf"(?<=[tT][yY])[- ](?=(?i:{'|'.join(_ONES)})\b)", "_")
 
 
 def _words(text: Column) -> Column:
@@ -44,7 +42,7 @@ def _words(text: Column) -> Column:
 
 def _measured(text: Column) -> Column:
     """``text`` with placeholders for numbers and their units."""
-    numbers = F.regexp_replace(_prepared(text), rf"(?i)\b(?:\d[\d_]*|{_SPOKEN})\b", NUMBER)
+    numbers = F.regexp_replace(_prepared(text), r"\b\d[\d_]*\b", NUMBER)
     return F.regexp_replace(numbers, rf"{NUMBER} (?:{UNITS})(?![{_WORD}])", f"{NUMBER} {UNIT}")
 
 
@@ -56,6 +54,11 @@ def _all_names(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?<![{_WORD}])\p{{Lu}}\p{{Ll}}+", NAME)
 
 
+def _template(text: Column) -> Column:
+    """The words of ``text`` in lower case, with placeholders for numbers in words."""
+    return F.transform(_words(F.lower(text)), lambda w: F.when(w.isin(_SPOKEN), NUMBER).otherwise(w))
+
+
 def exact_words(text: Column) -> Column:
     """Words in lower case, numbers as they are."""
     return _words(F.lower(_prepared(text)))
@@ -67,7 +70,7 @@ def template_words(text: Column, names=_inner_names) -> Column:
     A name is a capitalised word in the middle of a sentence, or, with
     ``_all_names``, any capitalised word.
     """
-    return _words(F.lower(names(_measured(text))))
+    return _template(names(_measured(text)))
 
 
 def _let(value: Column, use) -> Column:
@@ -79,7 +82,7 @@ def readings(text: Column) -> Column:
     """The different templates of ``text``: names inside sentences, names at their start as well, and no names."""
     return _let(
         _measured(text),
-        lambda t: F.transform(F.array_distinct(F.array(_inner_names(t), _all_names(t), t)), lambda x: _words(F.lower(x))),
+        lambda t: F.transform(F.array_distinct(F.array(_inner_names(t), _all_names(t), t)), _template),
     )
 
 

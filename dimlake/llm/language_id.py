@@ -204,7 +204,7 @@ class LanguageModels:
         gain = [np.log(np.maximum(self._softmax(mean, s)[rows, truth], 1e-12)).sum() for s in grid]
         self.sharpness = float(grid[int(np.argmax(gain))])
         self.typical = np.tile([4.0, 0.5, 4.0], (len(self.names), 1))
-        excess = [3.0]
+        excess = [7.0]  # clean texts reach this now and then, unknown languages more than twice as much
         for lang in range(len(self.names)):
             own = [(f[1], f[3], f[4][lang]) for f in found if f[0] == lang]
             if len(own) >= 10:
