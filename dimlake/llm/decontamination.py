@@ -42,8 +42,10 @@ def _words(text: Column) -> Column:
 
 def _measured(text: Column) -> Column:
     """``text`` with placeholders for numbers and their units."""
-    numbers = F.regexp_replace(_prepared(text), r"\b\d[\d_]*\b", NUMBER)
-    return F.regexp_replace(numbers, rf"{NUMBER} (?:{UNITS})(?![{_WORD}])", f"{NUMBER} {UNIT}")
+    prepared = _prepared(text)
+    numbers = F.regexp_replace(prepared, r"\b\d[\d_]*\b", NUMBER)
+    measured = F.regexp_replace(numbers, rf"{NUMBER} (?:{UNITS})(?![{_WORD}])", f"{NUMBER} {UNIT}")
+    return F.when(text.rlike(r"\d"), measured).otherwise(prepared)
 
 
 def _inner_names(text: Column) -> Column:
