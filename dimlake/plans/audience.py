@@ -10,7 +10,7 @@ from dimlake.operators.ranking import top_k_per_group
 from dimlake.operators.sequences import with_previous
 from dimlake.plans import star
 from dimlake.session import scratch_path
-from dimlake.sources.sinks import read_back, replace_partitions
+from dimlake.sources.sinks import replace_partitions
 from dimlake.sources.tables import SourceTables
 
 
