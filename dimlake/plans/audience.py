@@ -10,7 +10,7 @@ from dimlake.operators.ranking import top_k_per_group
 from dimlake.operators.sequences import with_previous
 from dimlake.plans import star
 from dimlake.session import scratch_path
-from dimlake.sources.sinks import replace_partitions
+from dimlake.sources.sinks import materialize, replace_partitions
 from dimlake.sources.tables import SourceTables
 
 
@@ -58,6 +58,64 @@ def up_next_songs(fact: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("song_id", F.col("rank").cast("int").alias("rank"), "next_song_id", "times")
 
 
+def artist_listeners(fact: DataFrame) -> DataFrame:
+    """(user_id, artist_id): who heard which artist, once each."""
+    return star.matched_plays(fact).where(F.col("user_id") != "").select("user_id", "artist_id").distinct()
+
+
+def related_artists(heard: DataFrame, k: int = 10, broadest: int = 4) -> DataFrame:
+    """For each artist, the ``k`` artists whose listeners overlap most with theirs.
+
+    ``heard`` holds ``artist_listeners`` rows; store them first, since they are
+    read several times.  ``similarity`` is the number of shared listeners over
+    that of listeners of either artist; ties go to the smaller
+    related_artist_id.
+
+    A listener who heard nearly every artist would link nearly all pairs of
+    them.  So the ``broadest`` listeners are set apart: which of them heard an
+    artist is kept as a bit each.  Two artists who share no other listener are
+    the more similar the fewer listeners they have, so of all artists with the
+    same bits only the ``k`` + 1 with the fewest can be among anyone's first k.
+    """
+    widest = heard.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(broadest).collect()
+    apart = [r["user_id"] for r in widest]
+    bits = sum((F.when(F.col("user_id") == u, 1 << i).otherwise(0) for i, u in enumerate(apart)), F.lit(0))
+    artists = heard.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"), F.sum(bits).alias("bits"))
+
+    others = heard.where(~F.col("user_id").isin(apart))
+    pairs = (
+        others.join(others.withColumnRenamed("artist_id", "related"), "user_id")
+        .where(F.col("artist_id") < F.col("related"))
+        .groupBy("artist_id", "related")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    # At most k + 1 artists for each of the 2 ** broadest sets of bits, so they can be broadcast.
+    fewest = top_k_per_group(artists.where("bits > 0"), ["bits"], [F.col("listeners"), F.col("artist_id")], k + 1)
+    fewest = fewest.select(F.col("artist_id").alias("related"), F.col("bits").alias("_bits"))
+    common = F.bit_count(F.col("bits").bitwiseAND(F.col("_bits")))
+    by_bits = artists.join(F.broadcast(fewest), (common > 0) & (F.col("artist_id") != F.col("related")))
+
+    candidates = (
+        pairs.union(pairs.select("related", "artist_id", "shared"))
+        .union(by_bits.select("artist_id", "related", F.lit(0)))
+        .groupBy("artist_id", "related")
+        .agg(F.sum("shared").alias("shared"))
+        .join(artists, "artist_id")
+        .join(artists.toDF("related", "_listeners", "_bits"), "related")
+        .withColumn("shared_listeners", F.col("shared") + common)
+    )
+    either = F.col("listeners") + F.col("_listeners") - F.col("shared_listeners")
+    scored = candidates.withColumn("similarity", F.col("shared_listeners") / either)
+    ranked = top_k_per_group(scored, ["artist_id"], [F.desc("similarity"), F.col("related")], k)
+    return ranked.select(
+        "artist_id",
+        F.col("rank").cast("int").alias("rank"),
+        F.col("related").alias("related_artist_id"),
+        "shared_listeners",
+        "similarity",
+    )
+
+
 def listener_retention(log: DataFrame) -> DataFrame:
     """How many listeners of each month's newcomers play songs in later months.
 
@@ -184,6 +242,11 @@ def up_next_songs_report(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return up_next_songs(_fact(spark, root), k)
 
 
+def related_artists_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    heard = materialize(spark, artist_listeners(_fact(spark, root)), scratch_path(spark, "heard-artists"))
+    return related_artists(heard, k)
+
+
 def listener_retention_report(spark: SparkSession, root: str) -> DataFrame:
     return listener_retention(SourceTables(spark, root).listen_log)
 
@@ -238,6 +301,20 @@ SELECT song_id, CAST(row_number() OVER w AS INTEGER) AS rank, next_song_id, time
 WINDOW w AS (PARTITION BY song_id ORDER BY times DESC, next_song_id) QUALIFY rank <= 5
 """
 
+RELATED_ARTISTS_SQL = f"""
+WITH heard AS (
+  SELECT DISTINCT user_id, artist_id FROM ({star.FACT_SONGPLAYS_SQL}) WHERE song_id IS NOT NULL AND user_id <> ''
+), sizes AS (SELECT artist_id, count(*) AS n FROM heard GROUP BY artist_id), pairs AS (
+  SELECT a.artist_id, b.artist_id AS related_artist_id, count(*) AS shared_listeners
+  FROM heard a JOIN heard b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id GROUP BY ALL
+), scored AS (
+  SELECT p.*, shared_listeners / (s.n + r.n - shared_listeners) AS similarity
+  FROM pairs p JOIN sizes s USING (artist_id) JOIN sizes r ON r.artist_id = related_artist_id
+)
+SELECT artist_id, CAST(row_number() OVER w AS INTEGER) AS rank, related_artist_id, shared_listeners, similarity FROM scored
+WINDOW w AS (PARTITION BY artist_id ORDER BY similarity DESC, related_artist_id) QUALIFY rank <= 10
+"""
+
 LISTENER_RETENTION_SQL = f"""
 WITH active AS (SELECT DISTINCT userId, CAST(date_trunc('month', played_at) AS DATE) AS month FROM {_PLAYS}),
      firsts AS (SELECT userId, min(month) AS cohort FROM active GROUP BY userId)

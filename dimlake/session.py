@@ -43,6 +43,9 @@ class ScratchFolder:
         return self.path
 
     def __exit__(self, *exc) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,6 +112,17 @@ def clear_partitions(spark: SparkSession, path: str, schema: StructType, partiti
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
+def in_partitions(partition_by: Sequence[str], partitions: Iterable[Sequence]) -> Column:
+    """Whether a row lies in one of the given partitions; None stands for the partition without a value."""
+    chosen = F.lit(False)
+    for values in partitions:
+        here = F.lit(True)
+        for name, value in zip(partition_by, values):
+            here = here & (F.col(name).isNull() if value is None else F.col(name) == value)
+        chosen = chosen | here
+    return chosen
+
+
 def rewrite_partitions(
     spark: SparkSession,
     path: str,
@@ -128,12 +139,7 @@ def rewrite_partitions(
     """
     if not partitions:
         return
-    chosen = F.lit(False)
-    for values in partitions:
-        here = F.lit(True)
-        for name, value in zip(partition_by, values):
-            here = here & (F.col(name).isNull() if value is None else F.col(name) == value)
-        chosen = chosen | here
+    chosen = in_partitions(partition_by, partitions)
     with ScratchFolder(spark, "rewrite") as ready:
         change(read_back(spark, path, schema).where(chosen)).write.parquet(ready)
         rows = spark.read.schema(schema).parquet(ready)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from dimlake.operators.sequences import with_previous
 from dimlake.plans import audience, bike_flows, lake, lake_reports, upkeep, warehouse
 from dimlake.sources.tables import SourceTables
-from tests.conftest import assert_matches_sql, data_dir, duck, rows_of
+from tests.conftest import assert_matches_sql, assert_same_bag, data_dir, duck, rows_of
 
 REPORTS = {
     audience.user_level_history_report: audience.USER_LEVEL_HISTORY_SQL,
     audience.up_next_songs_report: audience.UP_NEXT_SONGS_SQL,
+    audience.related_artists_report: audience.RELATED_ARTISTS_SQL,
     audience.listener_retention_report: audience.LISTENER_RETENTION_SQL,
     audience.active_listeners_report: audience.ACTIVE_LISTENERS_SQL,
     audience.session_lengths_report: audience.SESSION_LENGTHS_SQL,
@@ -147,3 +148,18 @@ def test_load_report_is_kept_when_the_gate_fails(spark, tiny, scratch):
         warehouse.load_warehouse(spark, log, t.song_catalog, scratch)
     report = {(r["table_name"], r["column_name"]): r for r in spark.read.parquet(f"{scratch}/load_report").collect()}
     assert report["songplays", "userid"]["null_count"] > 0 == report["songplays", "playid"]["null_count"]
+
+
+@pytest.mark.parametrize("broadest", [0, 1, 3])
+def test_broad_listeners_change_no_relation(spark, broadest):
+    """Two listeners heard nearly all of 60 artists, others a few each."""
+    heard = {("all", a) for a in range(60)} | {("most", a) for a in range(0, 60, 2)}
+    heard |= {(f"u{i}", (i * i * 7 + j) % 60) for i in range(25) for j in range(i % 4 + 1)}
+    names = [(u, f"A{a:02d}") for u, a in sorted(heard)]
+    who = {a: {u for u, b in names if b == a} for _, a in names}
+    expected = []
+    for a in who:
+        near = sorted((-len(who[a] & who[b]) / len(who[a] | who[b]), b) for b in who if b != a and who[a] & who[b])
+        expected += [(a, i + 1, b, len(who[a] & who[b]), -s) for i, (s, b) in enumerate(near[:4])]
+    found = audience.related_artists(spark.createDataFrame(names, "user_id string, artist_id string"), 4, broadest)
+    assert_same_bag(rows_of(found), expected)
