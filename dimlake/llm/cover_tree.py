@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.llm.common import connected_components, stored
+from dimlake.operators.ranking import top_k_per_group
 from dimlake.sources.tables import read_table
 
+_FAN_OUT = 64  # most pivots of one node
+_DRAWN = 512  # vectors of a node among which its pivots are chosen
 _SLACK = 1e-9  # bounds are widened by more than the rounding of distances
 
 
@@ -171,9 +174,10 @@ def linked_vectors(
     share an id share one result; rows with a null id are left out of all links.
 
     Equal vectors become one with a count.  Each label's vectors are dealt to
-    blocks of about ``block`` around randomly drawn pivots, the top level of
-    the tree; pairs of blocks whose covering balls are too far apart are
-    dropped and every other pair is joined by descending two cover trees.
+    pivots that lie far apart, and those of every pivot with more than ``block``
+    vectors to new pivots among them, level by level.  Pairs of nodes whose
+    covering balls are too far apart are dropped on each level; the blocks of
+    every pair that is left are joined by descending two cover trees.
     """
     units = stored(
         vectors.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -212,61 +216,117 @@ def linked_vectors(
     )
 
 
-def _links(distinct: DataFrame, cosine: float, block: int) -> DataFrame:
-    """(id, links, root) from every pair of blocks that can hold links."""
-    spark = distinct.sparkSession
-    sizes = {r["label"]: r["count"] for r in distinct.groupBy("label").count().collect()}
-    wanted = {label: -(-n // block) for label, n in sizes.items() if n > block}
-    pivots: dict[str, np.ndarray] = {}
-    if wanted:
-        share = F.create_map(*[F.lit(x) for label, n in wanted.items() for x in (label, min(256, n) / sizes[label])])
-        drawn = distinct.where(
-            F.col("label").isin(list(wanted)) & (F.pmod(F.xxhash64("mark"), F.lit(1_000_003)) / 1_000_003 < share[F.col("label")])
-        )
-        for label, part in drawn.select("label", "unit").toPandas().groupby("label"):
-            pivots[label] = np.stack([np.frombuffer(u, "<f8") for u in part["unit"]])
-    tops = spark.sparkContext.broadcast(pivots)
+_NODE = ["label", "node"]
+_ROWS = "id long, label string, copies long, unit binary, parent string, node string, apart double"
+
+
+def _apart(drawn: pd.DataFrame) -> pd.DataFrame:
+    """Pivots among the vectors drawn from a node: each is the one furthest from those before it."""
+    points = np.stack([np.frombuffer(u, "<f8") for u in drawn["unit"]])
+    chosen, away = [0], _distances(points, points[:1])[:, 0]
+    away[0] = -1
+    while len(chosen) < min(drawn["wanted"].iloc[0], _FAN_OUT, len(points)):
+        chosen.append(int(away.argmax()))
+        away = np.minimum(away, _distances(points, points[chosen[-1:]])[:, 0])
+        away[chosen] = -1
+    pivots = drawn.iloc[chosen].drop(columns="wanted")
+    return pivots.assign(child=[f"{node}.{i}" for i, node in enumerate(pivots["node"])])
+
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _assign(rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+    """Deal vectors of one node to its nearest pivots."""
+    rows = rows.drop(columns="share").assign(parent=rows["node"])
+    if rows.empty:
+        return rows.assign(apart=0.0)
+    points, centres = (np.stack([np.frombuffer(u, "<f8") for u in side["unit"]]) for side in (rows, pivots))
+    away = _distances(points, centres)
+    return rows.assign(node=pivots["child"].to_numpy()[away.argmin(axis=1)], apart=away.min(axis=1))
+
+
+def _near(limit: float):
+    """Keep pairs of nodes whose covering balls are at most ``limit`` apart."""
+
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            node, apart = np.zeros(len(batch), np.int32), np.full(len(batch), 2.0)
-            for label, at in batch.groupby("label").indices.items():
-                if label in tops.value:
-                    points = np.stack([np.frombuffer(u, "<f8") for u in batch["unit"].iloc[at]])
-                    away = _distances(points, tops.value[label])
-                    node[at], apart[at] = away.argmin(axis=1), away.min(axis=1)
-            yield batch.assign(node=node, apart=apart)
-
-    placed = stored(
-        distinct.select("id", "label", "copies", "unit").mapInPandas(
-            assign, "id long, label string, copies long, unit binary, node int, apart double"
-        ),
-        "vector-nodes",
+            cosines = [np.frombuffer(a, "<f8") @ np.frombuffer(b, "<f8") for a, b in zip(batch["centre_a"], batch["centre_b"])]
+            apart = np.sqrt(np.maximum(2 - 2 * np.array(cosines, np.float64), 0))
+            yield batch.loc[apart <= batch["reach"].to_numpy() + limit, ["label", "a", "b"]]
+
+    return near
+
+
+def _split(rows: DataFrame, large: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the vectors of ``large`` nodes to new pivots among them; returns the vectors and the new nodes."""
+    vectors = rows.select("id", "label", "copies", "unit", "node").join(large.select(*_NODE, "n"), _NODE)
+    drawn = top_k_per_group(
+        vectors.select(*_NODE, "n", "unit", F.xxhash64("id").alias("draw"), "id"), _NODE, [F.col("draw"), F.col("id")], _DRAWN
+    )
+    drawn = drawn.select(*_NODE, "n", "unit", F.ceil(F.col("n") * 1.5 / block).alias("wanted"))
+    pivots = drawn.groupBy(*_NODE).applyInPandas(_apart, "label string, node string, n long, unit binary, child string")
+    pivots = stored(pivots, "pivots")
+    # A node's vectors are dealt in shares of bounded size, each of which gets all of its pivots.
+    shares = F.ceil(F.col("n") / (16 * block)).cast("int")
+    dealt = vectors.withColumn("share", F.pmod(F.xxhash64("id", F.lit(1)), shares).cast("int")).drop("n")
+    copied = pivots.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    key = [*_NODE, "share"]
+    placed = stored(dealt.groupBy(*key).cogroup(copied.groupBy(*key)).applyInPandas(_assign, _ROWS), "vector-nodes")
+    # Vectors that no pivot covers within half the node's radius stay together and get pivots of their own on the next
+    # level, unless nearly all are such: then the vectors have no clusters, and the nearest pivot is as good as any.
+    radius = large.select("label", F.col("node").alias("parent"), (F.col("reach") / 2).alias("half"))
+    covered = F.avg((F.col("apart") <= F.col("half")).cast("int"))
+    clustered = placed.join(radius, ["label", "parent"]).groupBy("label", "parent", "half").agg(covered.alias("covered"))
+    clustered = stored(clustered.where(F.col("covered") >= 0.25).drop("covered"), "clustered-nodes")
+    rest = F.concat("parent", F.lit(".rest"))
+    placed = placed.join(clustered, ["label", "parent"], "left").withColumn(
+        "node", F.when(F.col("apart") > F.col("half"), rest).otherwise(F.col("node"))
     )
-    nodes = placed.groupBy("label", "node").agg(F.count("*").alias("n"), F.max("apart").alias("reach")).toPandas()
+    found = placed.groupBy(*_NODE).agg(F.count("*").alias("n"), F.max("apart").alias("furthest"))
+    centres = pivots.select(
+        "label", F.col("child").alias("node"), F.col("node").alias("parent"), F.col("unit").alias("centre"), F.lit(None).alias("whole")
+    ).union(large.withColumn("parent", F.col("node")).select("label", rest, "parent", "centre", "reach"))
+    reach = F.coalesce("whole", "furthest").alias("reach")
+    return placed, found.join(centres, _NODE).select("label", "parent", "node", "centre", reach, "n")
+
+
+def close_blocks(distinct: DataFrame, cosine: float, block: int) -> tuple[DataFrame, DataFrame]:
+    """Vectors with their block (``node``), and the pairs of blocks (label, a, b) that can hold links.
+
+    The tree above the blocks is grown one level at a time.  Pairs of nodes
+    descend with it: only children of a pair that is close enough are paired.
+    """
     limit = np.sqrt(max(2 - 2 * cosine, 0)) + _SLACK
-    partners: list[tuple] = []
-    for label, part in nodes.groupby("label"):
-        part = part.sort_values("node")
-        parts = -(-part["n"].to_numpy() // block)
-        first = np.cumsum(parts) - parts
-        number, reach = part["node"].to_numpy(), part["reach"].to_numpy()
-        tree = pivots.get(label)
-        for i in range(len(part)):
-            away = _distances(tree[number[i : i + 1]], tree[number])[0] if tree is not None else np.zeros(len(part))
-            near = np.flatnonzero(away <= reach[i] + reach + limit)
-            others = [int(first[j] + k) for j in near for k in range(parts[j])]
-            partners.append((label, int(number[i]), int(first[i]), int(parts[i]), others))
-    if not partners:
-        partners.append(("", -1, 0, 1, []))
-    plan = spark.createDataFrame(partners, "label string, node int, first int, parts int, others array<int>")
-    own = F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    pairs = F.transform("others", lambda o: F.array(F.least("block", o), F.greatest("block", o)))
-    dealt = (
-        placed.join(plan, ["label", "node"])
-        .withColumn("block", own)
-        .select("id", "label", "copies", "unit", "block", F.explode(pairs).alias("pair"))
+    rows = distinct.select("id", "label", "copies", "unit", F.lit("0").alias("node"))
+    nodes = stored(
+        rows.groupBy(*_NODE).agg(F.first("unit").alias("centre"), F.lit(2.0).alias("reach"), F.count("*").alias("n")), "nodes"
     )
+    pairs = nodes.select("label", F.col("node").alias("a"), F.col("node").alias("b"))
+    blocks = rows.join(nodes.where(F.col("n") <= block).select(*_NODE), _NODE)
+    while (large := nodes.where(F.col("n") > block)).take(1):
+        rows, children = _split(rows, large, block)
+        same = nodes.where(F.col("n") <= block).select("label", F.col("node").alias("parent"), "node", "centre", "reach", "n")
+        nodes = stored(same.union(children), "nodes")
+        left, right = (
+            nodes.select("label", F.col("parent").alias(parent), F.col("node").alias(f"node_{parent}"),
+                         F.col("centre").alias(f"centre_{parent}"), F.col("reach").alias(f"reach_{parent}"))
+            for parent in ("a", "b")
+        )
+        below = pairs.join(left, ["label", "a"]).join(right, ["label", "b"])
+        below = below.where((F.col("a") != F.col("b")) | (F.col("node_a") <= F.col("node_b"))).select(
+            "label", F.col("node_a").alias("a"), F.col("node_b").alias("b"), "centre_a", "centre_b",
+            (F.col("reach_a") + F.col("reach_b")).alias("reach"),
+        )
+        pairs = stored(below.mapInPandas(_near(limit), "label string, a string, b string"), "node-pairs")
+        small = nodes.where(F.col("n") <= block).select(*_NODE)
+        blocks = blocks.union(rows.select("id", "label", "copies", "unit", "node").join(small, _NODE).select(*blocks.columns))
+    return blocks, pairs
+
+
+def _links(distinct: DataFrame, cosine: float, block: int) -> DataFrame:
+    """(id, links, root) from every pair of blocks that can hold links."""
+    blocks, pairs = close_blocks(distinct, cosine, block)
+    pair = F.array("a", "b")
+    ends = pairs.select("label", pair.alias("pair"), F.explode(F.array_distinct(pair)).alias("node"))
+    dealt = blocks.join(ends, _NODE).select("id", "label", "copies", "unit", F.col("node").alias("block"), "pair")
     return dealt.groupBy("label", "pair").applyInPandas(_compare(cosine), "id long, links long, root long")
 
 

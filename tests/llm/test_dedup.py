@@ -8,7 +8,7 @@ import re
 import numpy as np
 import xxhash
 
-from dimlake.llm.cover_tree import linked_vectors
+from dimlake.llm.cover_tree import close_blocks, linked_vectors
 from dimlake.llm.lines import drop_repeated_lines
 from dimlake.llm.phrases import drop_repeated_passages
 from dimlake.llm.simhash import fingerprint, simhash_components
@@ -104,7 +104,7 @@ def test_embeddings_match_all_pairs(spark):
     root = components(list(rows), lambda a, b: (a, b) in linked)
     expected = {i: (sum((i, b) in linked and b != i for b in rows), root[i], root[i] == i) for i in rows}
     expected |= {i: (0, i, True) for i, _, _ in odd}
-    for block in (2048, 40):
+    for block in (2048, 40, 8):
         found = linked_vectors(frame, block=block).collect()
         assert {r["vec_id"]: tuple(r)[1:] for r in found} == expected
     assert linked_vectors(frame.where("false")).count() == 0
@@ -122,3 +122,15 @@ def test_odd_documents(odd_docs, no_docs):
     assert groups[3] == groups[4] == 3 and groups[6] == 5
     for dedup in (drop_repeated_lines, drop_repeated_passages, simhash_components):
         assert dedup(no_docs).count() == 0
+
+
+def test_few_blocks_of_clustered_vectors_are_compared(spark):
+    rng = np.random.default_rng(4)
+    points = np.repeat(rng.normal(size=(100, 32)), 30, axis=0) + rng.normal(size=(3000, 32)) * 0.05
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    rows = [(i, "one", 1, p.astype("<f8").tobytes()) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "id long, label string, copies long, unit binary")
+    blocks, close = close_blocks(vectors, 0.93, 40)
+    sizes = [r["count"] for r in blocks.groupBy("node").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 40
+    assert close.count() < len(sizes) ** 2 / 2 / 10
