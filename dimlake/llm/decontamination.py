@@ -11,6 +11,8 @@ from dimlake.llm.common import documents, stored
 from dimlake.sources.tables import read_table
 
 NUMBER, UNIT, NAME = "_n_", "_u_", "_p_"
+# Marks before capitalised words inside a sentence and at its start.
+INSIDE, OPENING = "_i_", "_o_"
 UNITS = (
     "km|cm|mm|m|(?:kilo|centi|milli)?met(?:er|re)s?|miles|mile|yards|yard|feet|foot|ft|inches|inch|"
     "kg|mg|g|(?:kilo|milli)?grams?|lbs|lb|pounds|pound|ounces|ounce|oz|tons|ton|tonnes|tonne|"
@@ -33,7 +35,7 @@ def _prepared(text: Column) -> Column:
     apart = F.regexp_replace(joined, rf"(\d)(?=(?:{UNITS})(?![{_WORD}]))", "$1 ")
     # Most texts have no digit, which is found out faster than it is replaced.
     numbers = F.when(text.rlike(r"\d"), apart).otherwise(text)
-    return F.regexp_replace(numbers, rf"(?<=[tT][yY])[- ](?=(?i:{'|'.join(_ONES)})\b)", "_")
+    return F.regexp_replace(numbers, rf"([tT][yY])[- ](?=(?i:{'|'.join(_ONES)})\b)", "$1_")
 
 
 def _words(text: Column) -> Column:
@@ -48,17 +50,25 @@ def _measured(text: Column) -> Column:
     return F.when(text.rlike(r"\d"), measured).otherwise(prepared)
 
 
-def _inner_names(text: Column) -> Column:
-    return F.regexp_replace(text, r" (?<![.!?:\n] )\p{Lu}\p{Ll}+", f" {NAME}")
+def _marked_words(text: Column) -> Column:
+    """Words in lower case with placeholders for numbers and units, capitalised words marked."""
+    inside = F.regexp_replace(_measured(text), r" (?=\p{Lu}\p{Ll})(?<![.!?:\n] )", f" {INSIDE}")
+    return _words(F.lower(F.regexp_replace(inside, rf"(\p{{Lu}}\p{{Ll}})(?<![{_WORD}]..)", f"{OPENING}$1")))
 
 
-def _all_names(text: Column) -> Column:
-    return F.regexp_replace(text, rf"(?<![{_WORD}])\p{{Lu}}\p{{Ll}}+", NAME)
+def _template(marked: Column, names: tuple[str, ...]) -> Column:
+    """``marked`` words with placeholders for those whose mark is in ``names``, and for numbers in words."""
 
+    def plain(w: Column) -> Column:
+        return F.when(w.isin(_SPOKEN), NUMBER).otherwise(w)
 
-def _template(text: Column) -> Column:
-    """The words of ``text`` in lower case, with placeholders for numbers in words."""
-    return F.transform(_words(F.lower(text)), lambda w: F.when(w.isin(_SPOKEN), NUMBER).otherwise(w))
+    def read(w: Column) -> Column:
+        named = reduce(Column.__or__, [w.startswith(n) for n in names], F.lit(False))
+        capital = F.when(named, NAME).otherwise(plain(F.substring(w, 4, 1_000_000_000)))
+        # Few words start with "_", which is found out faster than whether they have a mark.
+        return F.when(w.startswith("_") & (w.startswith(INSIDE) | w.startswith(OPENING)), capital).otherwise(plain(w))
+
+    return F.transform(marked, read)
 
 
 def exact_words(text: Column) -> Column:
@@ -66,13 +76,13 @@ def exact_words(text: Column) -> Column:
     return _words(F.lower(_prepared(text)))
 
 
-def template_words(text: Column, names=_inner_names) -> Column:
+def template_words(text: Column, names: tuple[str, ...] = (INSIDE,)) -> Column:
     """Words in lower case with placeholders for numbers, their units, and names.
 
-    A name is a capitalised word in the middle of a sentence, or, with
-    ``_all_names``, any capitalised word.
+    A name is a capitalised word in the middle of a sentence, or also at its
+    start if ``names`` holds ``OPENING``.
     """
-    return _template(names(_measured(text)))
+    return _template(_marked_words(text), names)
 
 
 def _let(value: Column, use) -> Column:
@@ -83,19 +93,21 @@ def _let(value: Column, use) -> Column:
 def readings(text: Column) -> Column:
     """The different templates of ``text``: names inside sentences, names at their start as well, and no names."""
     return _let(
-        _measured(text),
-        lambda t: F.transform(F.array_distinct(F.array(_inner_names(t), _all_names(t), t)), _template),
+        _marked_words(text),
+        lambda m: F.array_distinct(F.array(*[_template(m, names) for names in ((INSIDE,), (INSIDE, OPENING), ())])),
     )
 
 
-def window_hashes(words: Column, size: int) -> Column:
-    """A hash of every ``size`` consecutive ``words``."""
-
-    def hashes(array: Column) -> Column:
-        starts = F.slice(array, 1, F.greatest(F.size(array) - (size - 1), F.lit(0)))
-        return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(array, i + k) for k in range(1, size)]))
+def word_windows(texts: DataFrame, size: int, short: bool = False) -> DataFrame:
+    """``texts`` with a row for every ``size`` consecutive ``words``: their place ``at`` and their ``hash``.
 
-    return _let(words, hashes)
+    With ``short``, a text of fewer words has one window, which holds them all.
+    """
+    rows = texts.select("*", F.posexplode("words").alias("at", "word"))
+    full = F.col("at") + size <= F.size("words")
+    # Hashing row by row runs as generated code, unlike a function over the array; words past the end don't count.
+    following = [F.get("words", F.col("at") + k) for k in range(1, size)]
+    return rows.where(full | (F.col("at") == 0) if short else full).withColumn("hash", F.xxhash64("word", *following)).drop("word")
 
 
 def item_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -113,15 +125,13 @@ def item_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int) ->
         F.array(
             template_words(F.col("text")),
             F.slice(inside, 2, F.greatest(F.size(inside) - 1, F.lit(0))),
-            template_words(F.col("text"), lambda t: t),
-            template_words(F.col("text"), _all_names),
+            template_words(F.col("text"), ()),
+            template_words(F.col("text"), (INSIDE, OPENING)),
         ).alias("forms"),
     )
     literal = F.filter(F.slice("words", F.col("at") + 1, size), lambda w: ~w.isin(NUMBER, UNIT, NAME))
     windows = (
-        forms.select("item", F.posexplode("forms").alias("form", "words"))
-        .withColumn("hashes", window_hashes(F.col("words"), size))
-        .select("item", "form", "words", F.posexplode("hashes").alias("at", "hash"))
+        word_windows(forms.select("item", F.posexplode("forms").alias("form", "words")), size)
         .select("item", "form", "at", "hash", F.size(literal).alias("literal"))
     )
     telling = windows.where((F.col("form") < 2) & (F.col("literal") >= min(3, size))).select("item", "at").distinct()
@@ -147,9 +157,9 @@ def exact_windows(benchmark: DataFrame, known: DataFrame, id_col: str, text_col:
         .withColumn("span", F.least(F.size("words"), F.lit(size)))
         .withColumn("whole", (F.col("span") < size) & (F.size(F.filter("words", lambda w: w.rlike(r"^\d"))) < 3))
     )
-    hashes = F.coalesce(*[F.when(F.col("span") == n, window_hashes(F.col("words"), n)) for n in range(1, size + 1)])
     return (
-        texts.select("item", "span", "whole", F.posexplode(hashes).alias("at", "hash"))
+        word_windows(texts, size, short=True)
+        .select("item", "span", "whole", "at", "hash")
         .distinct()
         .withColumn("opening", F.lit(False))
     )
@@ -199,7 +209,7 @@ def find_leaks(
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
 
     def met(forms: DataFrame, listed: DataFrame, span: int, rows: int) -> list[DataFrame]:
-        hashed = forms.select("doc", F.posexplode(window_hashes(F.col("words"), span)).alias("place", "hash"))
+        hashed = word_windows(forms, span).select("doc", F.col("at").alias("place"), "hash")
         blocks = max(1, -(-rows // block))
         return [hashed.join(F.broadcast(listed.where(F.pmod("hash", F.lit(blocks)) == n)), "hash") for n in range(blocks)]
 
@@ -248,7 +258,7 @@ def consistent(
     """
     raw = exact_words(F.col("text"))
     kinds = F.arrays_zip(
-        raw.alias("w"), template_words(F.col("text")).alias("t"), template_words(F.col("text"), _all_names).alias("o")
+        raw.alias("w"), template_words(F.col("text")).alias("t"), template_words(F.col("text"), (INSIDE, OPENING)).alias("o")
     )
     slots = F.filter(
         F.transform(kinds, lambda w, i: F.struct(
