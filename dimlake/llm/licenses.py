@@ -23,18 +23,26 @@ NOTICES = {
         "Licensed under the MIT license. See LICENSE file in the project root for full license information.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction.",
+        "The software is provided as is, without warranty of any kind, express or implied, including but not limited to "
+        "the warranties of merchantability, fitness for a particular purpose and noninfringement.",
+        "In no event shall the authors or copyright holders be liable for any claim, damages or other liability, whether "
+        "in an action of contract, tort or otherwise, arising from the software or the use or other dealings in the software.",
     ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Distributed under the Apache 2.0 license.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+        "on an as is basis, without warranties or conditions of any kind, either express or implied.",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "Distributed under the terms of the GNU GPL.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+        "This program is distributed in the hope that it will be useful, but without any warranty. "
+        "See the GNU General Public License for more details.",
     ],
     "lgpl": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
@@ -52,7 +60,18 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met.",
         "Use of this source code is governed by a BSD-style license.",
+        "This software is provided by the copyright holders and contributors as is and any express or implied warranties "
+        "are disclaimed.",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    ],
+    "eupl": ["Licensed under the EUPL, Version 1.2 or later, as approved by the European Commission."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
     "cc-by": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -73,11 +92,42 @@ NOTICES = {
     "all-rights-reserved": ["Copyright 2020 the authors. All rights reserved.", "All rights reserved."],
 }
 
+# Names of the licences, as declarations use them.
+NAMES = {
+    "mit": ["MIT", "MIT License"],
+    "apache": ["Apache-2.0", "Apache License 2.0"],
+    "gpl": ["GPL-3.0-or-later", "GPL-2.0-only", "GNU General Public License"],
+    "lgpl": ["LGPL-2.1-or-later", "GNU Lesser General Public License"],
+    "agpl": ["AGPL-3.0-only", "GNU Affero General Public License"],
+    "mpl": ["MPL-2.0", "Mozilla Public License 2.0"],
+    "bsd": ["BSD-3-Clause", "BSD License"],
+    "cc-by": ["CC-BY-4.0"],
+    "cc-by-sa": ["CC-BY-SA-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0"],
+    "cc0": ["CC0-1.0"],
+    "isc": ["ISC", "ISC License"],
+    "epl": ["EPL-2.0", "Eclipse Public License"],
+    "eupl": ["EUPL-1.2", "European Union Public Licence"],
+    "unlicense": ["Unlicense"],
+}
+DECLARATIONS = [
+    "SPDX-License-Identifier: {}",
+    "Licensed under the {}.",
+    "Released under the {}.",
+    "Released under {}.",
+    "Available under the terms of the {}.",
+]
+
 _WORD = re.compile(r"[^\W\d_]+\d*")
 
 
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    return _WORD.findall(text.lower().replace("licence", "license"))
+
+
+def declarations(family: str) -> list[str]:
+    """Short sentences that name a licence of the family."""
+    return [d.format(name) for d in DECLARATIONS for name in NAMES.get(family, [])]
 
 
 def _pairs(words: list[str]) -> set[tuple[str, ...]]:
@@ -91,8 +141,9 @@ def _similarity(templates: list[set[tuple[str, ...]]], words: list[str]) -> floa
     return max(max(len(pairs & t) / len(t), len(pairs & t) / len(pairs) if len(pairs) > 4 else 0) for t in templates)
 
 
-def _resembles(templates: dict[str, list[set[tuple[str, ...]]]], words: list[str]) -> bool:
-    return any(_similarity(t, words) >= ALIKE for t in templates.values())
+def _resembles(templates: dict[str, list[set[tuple[str, ...]]]], known: set[tuple[str, ...]], words: list[str]) -> bool:
+    # Two pairs at least are needed to resemble any notice.
+    return len(_pairs(words) & known) > 1 and any(_similarity(t, words) >= ALIKE for t in templates.values())
 
 
 @dataclass
@@ -118,22 +169,25 @@ class LicenseClassifier:
         training leaves out, and is a half at least.
         """
         rng = np.random.default_rng(seed)
-        templates = {f: [_pairs(_words(n)) for n in texts] for f, texts in NOTICES.items()}
-        split = [words for o in others if not _resembles(templates, words := _words(o))]
+        templates = {f: [_pairs(_words(n)) for n in texts + declarations(f)] for f, texts in NOTICES.items()}
+        known = {pair for family in templates.values() for template in family for pair in template}
+        split = [words for o in others if not _resembles(templates, known, words := _words(o))]
         seen = Counter(w for words in split for w in set(words))
-        notices = [(family, _words(n)) for family, texts in NOTICES.items() for n in texts]
+        notices = [(family, _words(n), copies) for family, texts in NOTICES.items() for n in texts]
+        notices += [(family, _words(n), copies // 5) for family in NAMES for n in declarations(family)]
         usual = {w for w, n in seen.items() if n > common * len(split) + 3} | set("the of and to in or this is by".split())
-        telling = frozenset(w for _, words in notices for w in words) - usual
-        grams = {g for _, words in notices for g in [*zip(words), *zip(words, words[1:])] if not telling.isdisjoint(g)}
+        telling = frozenset(w for _, words, _ in notices for w in words) - usual
+        grams = {g for _, words, _ in notices for g in [*zip(words), *zip(words, words[1:])] if not telling.isdisjoint(g)}
         features = {g: i for i, g in enumerate(sorted(grams))}
         families = [*NOTICES, UNKNOWN]
         model = cls(families, features, telling, np.zeros((len(features) + 1, len(families))), templates)
 
         rows, truth = [], []
         filler = [w for words in split[:500] for w in words] or ["text"]
-        for family, words in notices:
-            for n in range(copies):
-                kept = [w for w in words if n == 0 or rng.random() > 0.1]
+        for family, words, times in notices:
+            for n in range(times):
+                # A short declaration without its name would say nothing.
+                kept = [w for w in words if n == 0 or len(words) < 8 or rng.random() > 0.1]
                 around = [filler[i] for i in rng.integers(len(filler), size=rng.integers(0, 6))] if n % 2 else []
                 rows.append(model._vector(kept + around))
                 truth.append(families.index(family))
@@ -142,6 +196,10 @@ class LicenseClassifier:
             drawn = [vocabulary[i] for i in rng.integers(len(vocabulary), size=rng.integers(0, 3))]
             rows.append(model._vector(drawn + [filler[i] for i in rng.integers(len(filler), size=8)]))
             truth.append(len(families) - 1)
+        for n in range(copies * 4):  # declarations that name something else
+            named = filler[rng.integers(len(filler))] + (" license" if n % 2 else "")
+            rows.append(model._vector(_words(DECLARATIONS[n % len(DECLARATIONS)].format(named))))
+            truth.append(len(families) - 1)
         held = split[::3]
         for words in [w for i, w in enumerate(split) if i % 3 and not telling.isdisjoint(w)][:2000]:
             rows.append(model._vector(words))

@@ -136,6 +136,33 @@ def test_license_notices_are_found_and_confirmed(spark, odd_docs, no_docs):
     assert find_licenses(odd_docs).count() == find_licenses(no_docs).count() == 0
 
 
+def test_other_wordings_of_notices_are_found(spark):
+    # Made-up lines for the test; none is among the notices that the classifier learns.
+    notices = {
+        "Made available under the Eclipse Public License v2.0": "epl",
+        "This package is distributed under the ISC licence.": "isc",
+        "Licensed under the EUPL": "eupl",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "You may use it under the terms of the MIT licence": "mit",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED': "mit",
+        "Our code is released under BSD-2-Clause": "bsd",
+        "Published under the Mozilla Public License": "mpl",
+        "Pictures can be used under CC BY-SA 4.0": "cc-by-sa",
+    }
+    others = [
+        "Licensed under the Harbour License.",
+        "SPDX-License-Identifier: Harbour",
+        "He renewed his driving license under the old terms.",
+        "The public library is free for all.",
+        "Permission to use the hall was granted by the mayor without a fee.",
+        "The terms of the contract were released under pressure.",
+    ]
+    prose = [f"The {i % 37}th boat left harbour{i % 41} with crates of fruit{i % 53} aboard." for i in range(200)]
+    texts = list(enumerate([*notices, *others, *prose]))
+    found = find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {texts[r["doc_id"]][1]: r["family"] for r in found} == notices
+
+
 def test_a_notice_that_many_documents_carry_is_found_in_each(spark):
     # Made-up prose for the test.
     lines = [f"The {i % 37}th boat left harbour{i % 41} with crates of fruit{i % 53} aboard." for i in range(600)]
