@@ -90,10 +90,10 @@ class Check:
 
 
 def _equal(actual: object, expected: object) -> bool:
-    """Equality by value; text never equals a number."""
+    """Equality by value; neither text nor a boolean equals a number."""
     if isinstance(expected, str) and isinstance(actual, (date, timedelta)):
         return str(actual) == expected
-    return actual == expected
+    return isinstance(actual, bool) == isinstance(expected, bool) and actual == expected
 
 
 def _outcome(spark: SparkSession, check: Check) -> tuple[str, str | None, str | None, bool]:

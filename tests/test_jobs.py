@@ -317,6 +317,7 @@ def test_has_rows_report_fails_naming_a_missing_table(spark, sf):
 def test_expected_values_are_compared_as_they_are(spark):
     wanted = [
         Check("long", "SELECT 9007199254740993", 9007199254740992),
+        Check("boolean", "SELECT true", 1),
         Check("suffix", "SELECT '1d'", "1"),
         Check("zeros", "SELECT '007'", 7),
         Check("fails", "SELECT raise_error('broken')", None),
