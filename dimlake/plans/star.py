@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dimlake.functions.keys import play_id
 from dimlake.functions.timeparts import calendar_parts, utc_wall_clock
 from dimlake.operators.aggregates import pick_latest, pick_smallest
-from dimlake.operators.joins import equi_join
+from dimlake.operators.joins import equi_join, lookup_side
 from dimlake.sources.tables import SourceTables
 
 PLAY_PAGE = "NextSong"
@@ -98,16 +98,14 @@ def catalog_keys(catalog: DataFrame) -> DataFrame:
     ).where(F.col("title").isNotNull() & F.col("artist_name").isNotNull() & F.col("duration").isNotNull())
 
 
-def match_catalog(plays: DataFrame, catalog: DataFrame, *, broadcast_catalog: bool = False) -> DataFrame:
+def match_catalog(plays: DataFrame, catalog: DataFrame, *, broadcast_catalog: bool | None = None) -> DataFrame:
     """Left-join plays to every catalog record with the same song, artist and length.
 
     The comparison is exact (case, spaces, every digit); NULL never matches.
-    Repeated catalog records repeat the play.  A stream sets
-    ``broadcast_catalog`` after measuring the catalog, since nothing adapts
-    its join later.
+    Repeated catalog records repeat the play.  The catalog is measured to
+    tell whether to broadcast it, unless ``broadcast_catalog`` says so.
     """
-    keys = catalog_keys(catalog)
-    return equi_join(plays, F.broadcast(keys) if broadcast_catalog else keys, MATCH_KEYS, "left")
+    return equi_join(plays, lookup_side(catalog_keys(catalog), broadcast_catalog), MATCH_KEYS, "left")
 
 
 def songplay_rows(matched: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -135,7 +133,7 @@ def fact_songplays(
     catalog: DataFrame,
     *,
     extra: Sequence[str] = (),
-    broadcast_catalog: bool = False,
+    broadcast_catalog: bool | None = None,
 ) -> DataFrame:
     """Every play with the song and artist ids of its matching catalog records.
 

@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dimlake.operators.joins import fits_broadcast
 from dimlake.plans import star
 from dimlake.schemas import LOG_EVENT, SONGPLAY
 from dimlake.sources.sinks import read_back
@@ -49,7 +48,7 @@ def start_refresh(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     plays = reader.json(log_glob)
-    fact = star.fact_songplays(plays, catalog, broadcast_catalog=fits_broadcast(star.catalog_keys(catalog)))
+    fact = star.fact_songplays(plays, catalog)
     writer = (
         fact.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
