@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimlake.functions.keys import region_of
 from dimlake.functions.timeparts import hour_block, season_of, utc_wall_clock
-from dimlake.operators.joins import equi_join
+from dimlake.operators.joins import equi_join, lookup_side
 from dimlake.operators.ranking import flag_extremes, ties_at_max, top_k_per_group
 from dimlake.plans import star
 from dimlake.plans.star import (
@@ -235,7 +235,7 @@ def plays_in_catalog(fact: DataFrame, catalog: DataFrame) -> DataFrame:
     catalog side only contributes its distinct ids, and no play is repeated.
     """
     ids = catalog.select("song_id").where(F.col("song_id").isNotNull())
-    return fact.join(ids, "song_id", "left_semi").select(*fact.columns)
+    return fact.join(lookup_side(ids), "song_id", "left_semi").select(*fact.columns)
 
 
 def enrich_plays(

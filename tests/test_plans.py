@@ -27,6 +27,19 @@ def test_fact_broadcasts_small_catalog_and_prunes_the_log(spark, sf):
         assert unused not in scan
 
 
+@pytest.mark.parametrize(
+    "report", [star.fact_songplays_report, listening.plays_in_catalog_report, listening.played_songs_report]
+)
+def test_a_large_catalog_is_looked_up_without_sorting_the_plays(spark, sf, report):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+        plan = plan_of(report(spark, sf))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_enriched_plays_read_the_log_once_per_use(spark, sf):
     """The catalog's size changes the joins, not how often tables are read."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
