@@ -224,7 +224,7 @@ def approx_distinct_artists_played(fact: DataFrame, rsd: float = 0.01) -> DataFr
 def played_songs(fact: DataFrame, songs: DataFrame) -> DataFrame:
     """Each matched play with the attributes of every songs row of its id."""
     plays = star.matched_plays(fact).select("songplay_id", "start_time", "song_id")
-    joined = equi_join(plays, songs, ["song_id"], "inner")
+    joined = equi_join(plays, lookup_side(songs), ["song_id"], "inner")
     return joined.select("songplay_id", "start_time", "song_id", "title", "artist_id", "year", "duration")
 
 
