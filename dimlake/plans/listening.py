@@ -264,8 +264,8 @@ def enrich_plays(
     songs = songs_keyed.select("song_id", "title", "duration")
     artists = artists_keyed.select("artist_id", F.col("name").alias("artist_name"))
     joined = plays.join(users, "_uid", "left")
-    joined = equi_join(joined, songs, ["song_id"], "left")
-    joined = equi_join(joined, artists, ["artist_id"], "left")
+    joined = equi_join(joined, lookup_side(songs), ["song_id"], "left")
+    joined = equi_join(joined, lookup_side(artists), ["artist_id"], "left")
     return joined.select(
         "songplay_id",
         "start_time",
