@@ -63,6 +63,10 @@ def artist_listeners(fact: DataFrame) -> DataFrame:
     return star.matched_plays(fact).where(F.col("user_id") != "").select("user_id", "artist_id").distinct()
 
 
+# Rows of ``artist_listeners`` that one task compares with as many others, and the least number of blocks.
+_BLOCK_ROWS, _BLOCKS = 4_000_000, 6
+
+
 def related_artists(heard: DataFrame, k: int = 10, broadest: int = 4) -> DataFrame:
     """For each artist, the ``k`` artists whose listeners overlap most with theirs.
 
@@ -71,51 +75,90 @@ def related_artists(heard: DataFrame, k: int = 10, broadest: int = 4) -> DataFra
     that of listeners of either artist; ties go to the smaller
     related_artist_id.
 
-    A listener who heard nearly every artist would link nearly all pairs of
-    them.  So the ``broadest`` listeners are set apart: which of them heard an
-    artist is kept as a bit each.  Two artists who share no other listener are
-    the more similar the fewer listeners they have, so of all artists with the
-    same bits only the ``k`` + 1 with the fewest can be among anyone's first k.
+    Artists are dealt to blocks, and each task compares two blocks.  It counts
+    shared listeners in memory and returns an artist's first ``k`` in the other
+    block, so pairs of artists are never stored.
+
+    The ``broadest`` listeners, who may have heard nearly every artist, are
+    kept as a bit each (63 at most).
     """
     widest = heard.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(broadest).collect()
     apart = [r["user_id"] for r in widest]
     bits = sum((F.when(F.col("user_id") == u, 1 << i).otherwise(0) for i, u in enumerate(apart)), F.lit(0))
-    artists = heard.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"), F.sum(bits).alias("bits"))
-
-    others = heard.where(~F.col("user_id").isin(apart))
-    pairs = (
-        others.join(others.withColumnRenamed("artist_id", "related"), "user_id")
-        .where(F.col("artist_id") < F.col("related"))
-        .groupBy("artist_id", "related")
-        .agg(F.count(F.lit(1)).alias("shared"))
+    artists = heard.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.sum(bits).alias("bits"),
+        F.collect_list(F.when(~F.col("user_id").isin(apart), F.col("user_id"))).alias("users"),
     )
-    # At most k + 1 artists for each of the 2 ** broadest sets of bits, so they can be broadcast.
-    fewest = top_k_per_group(artists.where("bits > 0"), ["bits"], [F.col("listeners"), F.col("artist_id")], k + 1)
-    fewest = fewest.select(F.col("artist_id").alias("related"), F.col("bits").alias("_bits"))
-    common = F.bit_count(F.col("bits").bitwiseAND(F.col("_bits")))
-    by_bits = artists.join(F.broadcast(fewest), (common > 0) & (F.col("artist_id") != F.col("related")))
-
-    candidates = (
-        pairs.union(pairs.select("related", "artist_id", "shared"))
-        .union(by_bits.select("artist_id", "related", F.lit(0)))
-        .groupBy("artist_id", "related")
-        .agg(F.sum("shared").alias("shared"))
-        .join(artists, "artist_id")
-        .join(artists.toDF("related", "_listeners", "_bits"), "related")
-        .withColumn("shared_listeners", F.col("shared") + common)
+    blocks = max(_BLOCKS, -(-heard.count() // _BLOCK_ROWS))
+    own = F.pmod(F.xxhash64("artist_id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    ours = artists.select("*", own.alias("block"), every.alias("other")).groupBy("block", "other")
+    others = artists.select("*", every.alias("block"), own.alias("other")).groupBy("block", "other")
+    found = ours.cogroup(others).applyInArrow(
+        _closest_artists(k), "artist_id string, related_artist_id string, shared_listeners long, similarity double"
     )
-    either = F.col("listeners") + F.col("_listeners") - F.col("shared_listeners")
-    scored = candidates.withColumn("similarity", F.col("shared_listeners") / either)
-    ranked = top_k_per_group(scored, ["artist_id"], [F.desc("similarity"), F.col("related")], k)
+    ranked = top_k_per_group(found, ["artist_id"], [F.desc("similarity"), F.col("related_artist_id")], k)
     return ranked.select(
-        "artist_id",
-        F.col("rank").cast("int").alias("rank"),
-        F.col("related").alias("related_artist_id"),
-        "shared_listeners",
-        "similarity",
+        "artist_id", F.col("rank").cast("int").alias("rank"), "related_artist_id", "shared_listeners", "similarity"
     )
 
 
+def _closest_artists(k: int):
+    """Finds, for each artist of one block, the ``k`` most similar ones of another."""
+
+    def closest(ours, others):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        ours, others = ours.combine_chunks(), others.sort_by("artist_id").combine_chunks()
+        names, listeners, bits = others["artist_id"], others["listeners"].to_numpy(), others["bits"].to_numpy()
+        heard = pc.list_flatten(others["users"]).combine_chunks().dictionary_encode()
+        # The artists of the other block, listener by listener.
+        listener = heard.indices.to_numpy()
+        artist = np.repeat(np.arange(len(others)), pc.list_value_length(others["users"]).to_numpy())
+        artist = artist[np.argsort(listener, kind="stable")]
+        size = np.bincount(listener, minlength=len(heard.dictionary))
+        start = np.cumsum(size) - size
+        # Artists who share only broad listeners are the more similar the fewer listeners they have.  So of all with the
+        # same bits, only the k + 1 with the fewest can be among anyone's first k.
+        order = np.lexsort((listeners, bits))
+        same = bits[order]
+        fewest = order[(np.arange(len(order)) - np.searchsorted(same, same) <= k) & (same > 0)]
+
+        users = pc.fill_null(pc.index_in(pc.list_flatten(ours["users"]), heard.dictionary), -1).to_numpy()
+        ends = np.cumsum(pc.list_value_length(ours["users"]).to_numpy())
+        itself = pc.fill_null(pc.index_in(ours["artist_id"], names), -1).to_numpy()
+        rows = []
+        for i, (n, own, end) in enumerate(zip(ours["listeners"].to_numpy(), ours["bits"].to_numpy(), ends)):
+            who = users[ends[i - 1] if i else 0 : end]
+            who = who[who >= 0]
+            each = size[who]
+            at = np.repeat(start[who] - np.cumsum(each) + each, each) + np.arange(each.sum())
+            shared = np.bincount(artist[at], minlength=len(others))
+            near = shared > 0
+            near[fewest] |= bits[fewest] & own > 0
+            if itself[i] >= 0:
+                near[itself[i]] = False
+            near = np.flatnonzero(near)
+            both = shared[near] + np.bitwise_count(bits[near] & own)
+            similarity = both / (n + listeners[near] - both)
+            if len(near) > k:
+                first = similarity >= np.partition(similarity, -k)[-k]
+                near, both, similarity = near[first], both[first], similarity[first]
+            # ``near`` ascends by artist_id, so a stable sort settles ties.
+            best = np.argsort(-similarity, kind="stable")[:k]
+            rows.append((np.full(len(best), i), near[best], both[best], similarity[best]))
+        if not rows:
+            rows = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        i, near, both, similarity = (np.concatenate(c) for c in zip(*rows))
+        columns = [ours["artist_id"].take(pa.array(i)), names.take(pa.array(near)), pa.array(both, pa.int64()), pa.array(similarity)]
+        return pa.table(columns, ["artist_id", "related_artist_id", "shared_listeners", "similarity"])
+
+    return closest
+
+
 def listener_retention(log: DataFrame) -> DataFrame:
     """How many listeners of each month's newcomers play songs in later months.
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from dimlake.plans import bikeshare, checks, listening, star, warehouse
+from dimlake.plans import audience, bikeshare, checks, listening, star, warehouse
 from dimlake.sources.tables import SourceTables
 
 
@@ -59,6 +59,11 @@ def test_large_tables_are_scanned_once_per_use(spark, sf):
     assert "listen_log" not in regions and "song-regions" in regions
 
 
+def test_related_artists_never_join_listeners_with_themselves(spark):
+    heard = spark.createDataFrame([("1", "A"), ("1", "B"), ("2", "A")], "user_id string, artist_id string")
+    assert "Join" not in plan_of(audience.related_artists(heard))
+
+
 def test_top_k_limits_before_the_shuffle(spark, sf):
     plan = plan_of(listening.user_favorites_report(spark, sf))
     assert plan.count("WindowGroupLimit") >= 2
