@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dimlake.operators.joins import equi_join
+from dimlake.operators.joins import equi_join, lookup_side
 from dimlake.plans import star
 from dimlake.schemas import SONGPLAY
 from dimlake.session import ScratchFolder
@@ -78,7 +78,7 @@ def _apply(spark: SparkSession, warehouse: str, revision: int, deliveries: Seque
 def _revised_months(spark: SparkSession, table: str, log: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
     """All rows of the months in which records of ``new`` match a play."""
     plays = star.play_events(log)
-    new_keys, old_keys = star.catalog_keys(new), star.catalog_keys(old)
+    new_keys, old_keys = lookup_side(star.catalog_keys(new)), lookup_side(star.catalog_keys(old))
     gained = star.songplay_rows(equi_join(plays, new_keys, star.MATCH_KEYS, "inner"))
     # One row for each log row that had no song before, also if log rows are repeated.
     first_match = equi_join(equi_join(plays, new_keys, star.MATCH_KEYS, "left_semi"), old_keys, star.MATCH_KEYS, "left_anti")
