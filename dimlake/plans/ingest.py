@@ -17,7 +17,7 @@ from dimlake.schemas import LOG_EVENT, SONGPLAY
 from dimlake.session import ScratchFolder
 from dimlake.sources.files import file_manifest, number_lines, scan_lines
 from dimlake.sources.landing import QUARANTINE_COLUMNS, classify_landed_lines, split_landed_lines
-from dimlake.sources.sinks import read_back, table_exists
+from dimlake.sources.sinks import read_back, table_exists, unsorted_writes
 
 _PLACE = [StructField("src_file", StringType()), StructField("line_no", LongType())]
 _LOAD = StructField("load", IntegerType())
@@ -64,7 +64,8 @@ def ingest_landed_plays(spark: SparkSession, landing: str, catalog: DataFrame, w
 
 
 def _write_load(rows: DataFrame, table: str, load: int, partition_by: tuple[str, ...] = ()) -> None:
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/load={load}")
+    with unsorted_writes(rows.sparkSession):
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/load={load}")
 
 
 def _read_loads(spark: SparkSession, warehouse: str, name: str, schema: StructType) -> DataFrame:

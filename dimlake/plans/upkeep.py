@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dimlake.plans import lake, star
 from dimlake.schemas import SONGPLAY
 from dimlake.sources.files import file_manifest
-from dimlake.sources.sinks import in_partitions, read_back, replace_table, rewrite_partitions
+from dimlake.sources.sinks import in_partitions, read_back, replace_table, rewrite_partitions, unsorted_writes
 
 MONTH = ("year", "month")
 
@@ -74,7 +74,8 @@ def _merge_files(spark: SparkSession, table: str, months: Sequence[tuple[int, in
         first += files
     stored = spark.read.schema(SONGPLAY).parquet(table).where(in_partitions(MONTH, [m[:2] for m in months]))
     merged = stored.withColumn("_file", place).repartitionById(first, F.col("_file")).drop("_file")
-    merged.write.partitionBy(*MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    with unsorted_writes(spark):
+        merged.write.partitionBy(*MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
 
 def erase_listeners_report(spark: SparkSession, root: str, user_ids: Sequence[str] = ("9",)) -> DataFrame:

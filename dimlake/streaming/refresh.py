@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimlake.plans import star
 from dimlake.schemas import LOG_EVENT, SONGPLAY
-from dimlake.sources.sinks import read_back
+from dimlake.sources.sinks import read_back, unsorted_writes
 
 
 def start_refresh(
@@ -59,7 +59,8 @@ def start_refresh(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(target)
+    with unsorted_writes(spark):  # the query keeps the settings it starts with
+        return writer.start(target)
 
 
 def refresh_plays(
