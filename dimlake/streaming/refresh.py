@@ -42,7 +42,8 @@ def start_refresh(
     ``<landing>/log_data/*/*/*.json``).  With ``available_now`` the query
     processes every file present at start, in batches of at most
     ``max_files_per_trigger`` files, and stops; otherwise it keeps polling
-    every ``processing_time``.
+    every ``processing_time``.  Each batch follows the session's settings of
+    its time: run it within ``unsorted_writes`` to spare it a sort by month.
     """
     reader = spark.readStream.schema(LOG_EVENT)
     if max_files_per_trigger:
@@ -59,8 +60,7 @@ def start_refresh(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with unsorted_writes(spark):  # the query keeps the settings it starts with
-        return writer.start(target)
+    return writer.start(target)
 
 
 def refresh_plays(
@@ -73,10 +73,11 @@ def refresh_plays(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every landed file not yet processed, then return the target."""
-    query = start_refresh(
-        spark, log_glob, catalog, target, checkpoint, max_files_per_trigger=max_files_per_trigger
-    )
-    query.awaitTermination()
+    with unsorted_writes(spark):
+        query = start_refresh(
+            spark, log_glob, catalog, target, checkpoint, max_files_per_trigger=max_files_per_trigger
+        )
+        query.awaitTermination()
     return read_songplays(spark, target)
 
 
