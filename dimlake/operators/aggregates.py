@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType
 
 from dimlake.functions.ordering import nulls_last_key
+from dimlake.operators.joins import lookup_side
 
 
 def counts_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
@@ -85,7 +86,15 @@ def pick_latest(
 
     Ties on the order columns are broken by the values themselves, so the
     result never depends on row order.
+
+    Comparing whole tuples sorts the rows, which holds them in memory.  So each
+    key's greatest first order column is found first, in a hash table, and
+    only the rows that have it are compared.
     """
+    order_cols = list(order_cols)
+    latest = df.groupBy(F.col(key).alias("_key")).agg(F.max(order_cols[0]).alias("_latest"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(order_cols[0]).eqNullSafe(F.col("_latest"))
+    df = df.join(lookup_side(latest), same, "left_semi")
     fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)]
     fields += [F.col(c).alias(c) for c in value_cols]
     picked = df.groupBy(key).agg(F.max(F.struct(*fields)).alias("_p"))

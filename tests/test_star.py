@@ -6,10 +6,11 @@ import hashlib
 
 import pytest
 
+from dimlake.operators.aggregates import pick_latest
 from dimlake.plans import star
 from dimlake.schemas import LOG_EVENT, SONG_RECORD
 from dimlake.sources.tables import SourceTables
-from tests.conftest import assert_matches_sql, rows_of
+from tests.conftest import assert_matches_sql, assert_same_bag, rows_of
 
 REPORTS = [
     ("play_events", star.play_events_report, star.PLAY_EVENTS_SQL),
@@ -132,3 +133,14 @@ def test_time_parts_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (row.hour, row.day, row.weekday, row.day_of_month) == (0, 5, "Thu", 15)
     assert (fact.year, fact.month) == (2018, 11)
+
+
+def test_latest_attributes_are_picked_without_sorting_all_rows(spark):
+    # Made-up levels; a listener without an id or without instants counts as any other.
+    rows = [(1, 5, 0, "free"), (1, 7, 0, "free"), (1, 7, 1, "paid"), (1, 7, 1, "free"), (1, None, 9, "paid"), (None, 3, 0, "free"), (2, None, 0, "paid")]
+    plays = spark.createDataFrame(rows, "user int, ts long, item int, level string")
+    latest = pick_latest(plays, "user", ["ts", "item"], ["level"])
+    assert_same_bag(rows_of(latest), [(1, "paid"), (None, "free"), (2, "paid")])
+    # Rows are sorted for the comparison only above the join that leaves the latest ones.
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert "Sort" not in plan[plan.index("Join"):]
