@@ -101,9 +101,9 @@ def build_lake(
     def write_tables(catalog: DataFrame, log: DataFrame) -> None:
         frames = lake_table_frames(catalog, log)
         for name in tables:
-            # Layouts keyed by artist have many small values: spread them
-            # over all tasks instead of letting one task write every folder.
-            spread = "hash" if "artist_id" in layout[name] else "rebalance"
+            # Spread many small values over all tasks instead of letting one
+            # task write every folder.
+            spread = "hash" if _many_folders(layout[name]) else "rebalance"
             replace_table(frames[name], f"{output_root}/{name}", layout[name], compression, spread)
 
     if stage_inputs:
@@ -116,6 +116,11 @@ def build_lake(
     return lake_counts(spark, output_root, tables)
 
 
+def _many_folders(partition_by: Sequence[str]) -> bool:
+    """Whether a layout has very many small values, as those keyed by artist do."""
+    return "artist_id" in partition_by
+
+
 def lake_counts(spark: SparkSession, output_root: str, tables: Iterable[str] = LAKE_TABLES) -> DataFrame:
     """(table_name, row_count) of the written lake tables, read from storage."""
     return table_counts(spark, output_root, tables, LAKE_SCHEMAS)
@@ -148,7 +153,8 @@ def build_lake_from_json(
 
 def reconcile_lake_table(spark: SparkSession, output_root: str, name: str, source: DataFrame) -> DataFrame:
     """Surplus rows between a written lake table and its source projection."""
-    return reconcile_bags(read_folders(spark, f"{output_root}/{name}", LAKE_SCHEMAS[name]), source)
+    read = read_folders if _many_folders(LAKE_PARTITIONING[name]) else read_back
+    return reconcile_bags(read(spark, f"{output_root}/{name}", LAKE_SCHEMAS[name]), source)
 
 
 def song_source(catalog: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ A task that writes few partition values keeps a file open for each (see
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import reduce
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimlake.session import ScratchFolder, local_folder, shuffle_partitions
-from dimlake.sources.folders import NO_VALUE, folder_value, write_folders
+from dimlake.sources.folders import NO_VALUE, decoded, folder_value, read_files, write_folders
 
 # Partition values for which a task keeps files open at once.
 _OPEN_FILES = 64
@@ -189,10 +190,16 @@ def read_folders(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """``read_back`` for whole tables of very many partition folders, taking partition values from file paths.
 
     Spark's own discovery of partition folders takes time that grows with the
-    square of their number.  Filters on partition values skip no files here.
+    square of their number.  On a local or mounted disk tasks open the files
+    directly (see ``read_files``).  Filters on partition values skip no files.
     """
-    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    return rows.select(*[folder_value(f.name, f.dataType).alias(f.name) for f in schema.fields])
+    folder = local_folder(spark, path)
+    if folder and os.path.isdir(folder):
+        rows, file = read_files(spark, folder, schema), F.col("_path")
+    else:
+        rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        file = decoded(F.col("_metadata.file_path"))
+    return rows.select(*[folder_value(f.name, f.dataType, file).alias(f.name) for f in schema.fields])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from dimlake.sources import sinks
 from dimlake.sources.sinks import read_back, read_folders, replace_table, table_counts
 from tests.conftest import assert_same_bag, rows_of
 
@@ -42,3 +43,19 @@ def test_columns_without_folders_are_read_as_stored(spark, scratch):
     rows = spark.createDataFrame([("S1", "A/1", 2000), ("S2", None, None)], "song_id string, artist_id string, year long")
     replace_table(rows, f"{scratch}/songs", ["year"])
     assert_same_bag(rows_of(read_folders(spark, f"{scratch}/songs", rows.schema)), rows_of(rows))
+
+
+def test_tasks_open_small_files_themselves(spark, scratch, monkeypatch):
+    songs = spark.range(40).selectExpr("id", "CAST(id % 20 AS STRING) AS artist_id")
+    replace_table(songs, f"{scratch}/songs", ["artist_id"], spread="hash")
+    # What an interrupted task leaves is no part of the table.
+    open(f"{scratch}/songs/artist_id=1/.unfinished", "w").close()
+    stored = read_folders(spark, f"{scratch}/songs", songs.schema)
+    # Spark's reader, which is slow to open a file, has none to open.
+    assert stored.inputFiles() == []
+    assert_same_bag(rows_of(stored), rows_of(songs))
+    # In any other store it has them all.
+    monkeypatch.setattr(sinks, "local_folder", lambda spark, path: None)
+    stored = read_folders(spark, f"{scratch}/songs", songs.schema)
+    assert len(stored.inputFiles()) == 20
+    assert_same_bag(rows_of(stored), rows_of(songs))
