@@ -30,6 +30,7 @@ def test_each_value_gets_one_file_and_reads_back(spark, scratch, compression):
         assert_same_bag(rows_of(read_back(spark, path, songs.schema)), rows)
         assert_same_bag(rows_of(read_folders(spark, path, songs.schema)), rows)
         assert rows_of(table_counts(spark, scratch, ["songs"])) == [("songs", len(rows))]
+        assert rows_of(table_counts(spark, scratch, ["songs"], many_folders=["songs"])) == [("songs", len(rows))]
 
 
 def test_a_value_larger_than_a_batch_stays_in_one_file(spark, scratch):
@@ -51,11 +52,14 @@ def test_tasks_open_small_files_themselves(spark, scratch, monkeypatch):
     # What an interrupted task leaves is no part of the table.
     open(f"{scratch}/songs/artist_id=1/.unfinished", "w").close()
     stored = read_folders(spark, f"{scratch}/songs", songs.schema)
+    counts = table_counts(spark, scratch, ["songs"], many_folders=["songs"])
     # Spark's reader, which is slow to open a file, has none to open.
-    assert stored.inputFiles() == []
+    assert stored.inputFiles() == counts.inputFiles() == []
     assert_same_bag(rows_of(stored), rows_of(songs))
+    assert rows_of(counts) == [("songs", 40)]
     # In any other store it has them all.
     monkeypatch.setattr(sinks, "local_folder", lambda spark, path: None)
     stored = read_folders(spark, f"{scratch}/songs", songs.schema)
     assert len(stored.inputFiles()) == 20
     assert_same_bag(rows_of(stored), rows_of(songs))
+    assert rows_of(table_counts(spark, scratch, ["songs"], many_folders=["songs"])) == [("songs", 40)]
